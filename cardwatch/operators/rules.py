@@ -219,10 +219,28 @@ def configured_rule_flags(tx: DataFrame, settings: DataFrame,
                            "rule_name", flag(predicate).alias("hit"))
 
 
+
+
+def flag_against_prior_baseline(tx: DataFrame, cutoff: str,
+                                rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Rows at or after ``cutoff`` flagged against each card's baseline from earlier rows only.
+
+    Because the baseline excludes the rows being judged, the personal-ceiling
+    rule can fire.  Cards without earlier history keep their rows with NULL
+    baseline columns; velocity counts rows at or after the cutoff.  Rows
+    without a time are excluded.
+    """
+    cut = F.lit(cutoff).cast("timestamp")
+    ts = F.col("trans_date_trans_time")
+    history = tx.where(ts < cut)
+    later = tx.where(ts >= cut)
+    return flag_transactions(later, customer_baseline(history), rules, keep_unbaselined=True)
+
+
 __all__ = [
     "Rule", "DEFAULT_RULES", "FLAG_COLUMNS", "FLAGGED_COLUMNS", "RISKY_CATEGORIES",
     "AMOUNT_SPIKE", "MAX_AMOUNT", "CATEGORY", "GEOGRAPHIC", "VELOCITY", "HOUR_KEY",
     "flag_transactions", "single_rule_flag", "amount_spike_flag", "max_amount_flag",
     "category_flag", "state_flag", "velocity_flag", "rules_from_settings",
-    "configured_rule_flags", "rule_by_flag",
+    "configured_rule_flags", "rule_by_flag", "flag_against_prior_baseline",
 ]

@@ -14,6 +14,7 @@ falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,9 +41,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # A single-machine session: its own disk is the shared storage.
+        path = tempfile.mkdtemp(prefix="cardwatch-checkpoint-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
@@ -72,11 +78,15 @@ def join_path(*parts: str) -> str:
 
 
 def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file://")
+    return path.startswith("file:") or ":" not in path.split("/", 1)[0]
 
 
 def local_path(path: str) -> str:
-    return path[len("file://"):] if path.startswith("file://") else path
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
+    return path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
