@@ -4,12 +4,15 @@ One row per card over its whole history: amount statistics, activity
 rates, breadth and the modal category, state and hour.  It is the
 reference point every detection rule compares a transaction against.
 
-Plan: one ``groupBy("cc_num")``.  Sums, counts, extremes and the sample
-deviation combine map-side, so even a card holding a third of all rows
-sends one partial row per task.  The three exact distinct counts are
-rewritten by Catalyst into an ``Expand`` whose first shuffle is keyed by
-the distinct value as well, which spreads a hot card's merchants over
-many tasks.  The modes use ``mode`` over one-field structs: the buffer is a
+Plan: two ``groupBy("cc_num")`` aggregates joined one-to-one on the card.
+The first holds sums, counts, extremes, the sample deviation and the
+modes; all combine map-side, so even a card holding a third of all rows
+sends one partial row per task.  The second holds the three exact
+distinct counts, which Catalyst rewrites into an ``Expand`` whose first
+shuffle is keyed by the distinct value as well, spreading a hot card's
+merchants over many tasks.  Kept apart, each aggregate stays on its fast
+path (hash aggregation); mixed into one, the distinct rewrite would push
+the modes through sort-based aggregation of the expanded rows.  The modes use ``mode`` over one-field structs: the buffer is a
 value -> count map bounded by the number of distinct categories, states or
 hours, and a struct never is NULL, so a NULL value competes like any other
 and deterministic ordering breaks ties towards the lowest value, NULL
@@ -53,20 +56,23 @@ def customer_baseline(tx: DataFrame, time_col: str = "trans_date_trans_time") ->
     A NULL card number forms one group whose modes are NULL.
     """
     ts = F.col(time_col)
-    grouped = tx.groupBy("cc_num").agg(
+    measures = tx.groupBy("cc_num").agg(
         F.sum("amt").alias("_amt_sum"),
         F.count("amt").alias("_amt_count"),
         F.stddev_samp("amt").alias("stdev_transaction_amount"),
         F.max("amt").alias("max_transaction_amount"),
         F.count("trans_num").alias("total_transactions"),
         F.datediff(F.max(utc_date(ts)), F.min(utc_date(ts))).alias("_span"),
-        F.count_distinct("merchant").alias("count_distinct_merchants"),
-        F.count_distinct("category").alias("count_distinct_categories"),
-        F.count_distinct("state").alias("count_distinct_states"),
         modal_value(F.col("category")).alias("_mode_category"),
         modal_value(F.col("state")).alias("_mode_state"),
         modal_value(utc_hour(ts)).alias("_mode_hour"),
     )
+    breadth = tx.groupBy("cc_num").agg(
+        F.count_distinct("merchant").alias("count_distinct_merchants"),
+        F.count_distinct("category").alias("count_distinct_categories"),
+        F.count_distinct("state").alias("count_distinct_states"),
+    )
+    grouped = measures.join(breadth, measures["cc_num"].eqNullSafe(breadth["cc_num"])).drop(breadth["cc_num"])
     keyed = F.col("cc_num").isNotNull()
     span = F.when(F.col("_span") != 0, F.col("_span"))
     return grouped.select(
