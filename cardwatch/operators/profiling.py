@@ -112,13 +112,13 @@ def data_quality_profile(tx: DataFrame, categories: DataFrame,
     ts = F.col("trans_date_trans_time")
     day = utc_date(ts)
     rules = {
-        "trans_num": ~F.col("trans_num").rlike("^[0-9a-f]{32}$"),
+        "trans_num": ~F.col("trans_num").rlike(r"^[0-9a-f]{32}\z"),
         "cc_num": F.col("cc_num") <= 0,
         "trans_date_trans_time": (day < F.lit(first_day).cast("date")) | (day > F.lit(last_day).cast("date")),
         "amt": F.col("amt") < 0,
         "category": F.col("_code").isNull(),
-        "merchant": F.col("merchant").rlike(r"^\s|\s$"),
-        "state": ~F.col("state").rlike("^[A-Z]{2}$"),
+        "merchant": F.col("merchant").rlike(r"^\s|\s\z"),
+        "state": ~F.col("state").rlike(r"^[A-Z]{2}\z"),
         "is_fraud": ~F.col("is_fraud").isin(0, 1),
         "ingested_at": F.col("ingested_at") < ts,
     }

@@ -38,7 +38,8 @@ def _whole_seconds(micros: Column) -> Column:
 def impossible_travel_flag(tx: DataFrame, max_gap_seconds: int = 3600) -> DataFrame:
     """Rows in a different state from the card's previous row less than an hour earlier.
 
-    Rows are ordered per card by time, then ``trans_num`` (NULL first).  The
+    Rows are ordered per card by time, then ``trans_num`` (NULL first), then
+    normalised state (NULL first) and arrival time for exact ties.  The
     previous row comes from the same (card, hour) bucket when there is one,
     else it is the last row of the card's previous non-empty bucket.
     """
@@ -46,8 +47,9 @@ def impossible_travel_flag(tx: DataFrame, max_gap_seconds: int = 3600) -> DataFr
               .select("trans_num", "cc_num", "trans_date_trans_time",
                       norm_state("state").alias("state"),
                       hour_key("trans_date_trans_time").alias("_hk"),
-                      _micros().alias("_t")))
-    order_key = F.struct(F.col("_t"), F.col("trans_num"))
+                      _micros().alias("_t"), _micros("ingested_at").alias("_arrived")))
+    # Exact ties on (time, id) are ordered by state and arrival to make the order total.
+    order_key = F.struct(F.col("_t"), F.col("trans_num"), F.col("state"), F.col("_arrived"))
     point = F.struct(F.col("_t").alias("t"), F.col("state").alias("state"))
     last_in_bucket = (rows.groupBy("cc_num", "_hk")
                           .agg(F.max(F.struct(order_key.alias("k"), point.alias("p"))).getField("p")
@@ -55,7 +57,8 @@ def impossible_travel_flag(tx: DataFrame, max_gap_seconds: int = 3600) -> DataFr
     carry = last_in_bucket.select(
         "cc_num", "_hk",
         F.lag("_last").over(Window.partitionBy("cc_num").orderBy("_hk")).alias("_carry"))
-    in_bucket = Window.partitionBy("cc_num", "_hk").orderBy("_t", F.asc_nulls_first("trans_num"))
+    in_bucket = Window.partitionBy("cc_num", "_hk").orderBy(
+        "_t", F.asc_nulls_first("trans_num"), F.asc_nulls_first("state"), "_arrived")
     with_prev = (rows.join(carry, ["cc_num", "_hk"])
                      .withColumn("_prev", F.coalesce(F.lag(point).over(in_bucket), F.col("_carry"))))
     gap = _whole_seconds(F.col("_t") - F.col("_prev.t"))

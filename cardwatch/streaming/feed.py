@@ -8,10 +8,13 @@ the purchase, so rows the watermark could drop are exactly the late rows
 the reports leave out - provided arrival never precedes the purchase
 (``data_quality_profile`` counts rows that break this).
 
-A bounded replay closes its last windows with an end-of-input marker: one
-row without a card, dated far in the future, written into a control
-folder that is read as a second stream.  It moves the watermark past every
-open window and is itself excluded from all results.
+A bounded replay closes its last windows with end-of-input markers: rows
+without a card, dated far in the future, written into a control folder
+that is read as a second stream.  They move the watermark past every open
+window and are themselves excluded from all results.  Rows without a card
+are therefore kept through the streaming query and dropped when the sink
+is read: a filter on the card placed inside the query would be pushed below
+the watermark by the optimizer and would hide the markers from it.
 """
 
 from __future__ import annotations
@@ -69,7 +72,8 @@ def control_folder(folder: str) -> str:
 
 
 def read_control(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.readStream.schema(CARD_TXN).parquet(control_folder(folder))
+    return (spark.readStream.schema(CARD_TXN).option("recursiveFileLookup", "true")
+                 .parquet(control_folder(folder)))
 
 
 def ensure_control_folder(spark: SparkSession, folder: str) -> None:
@@ -79,9 +83,14 @@ def ensure_control_folder(spark: SparkSession, folder: str) -> None:
         spark.createDataFrame([], CARD_TXN).write.mode("overwrite").parquet(path)
 
 
-def write_end_marker(spark: SparkSession, folder: str) -> None:
-    """Drop the end-of-input marker into the control folder (idempotent)."""
-    path = join_path(control_folder(folder), "end")
+def write_end_marker(spark: SparkSession, folder: str, seq: int = 1) -> None:
+    """Drop end-of-input marker ``seq`` into the control folder (idempotent).
+
+    The watermark a batch computes takes effect in the next batch, so a
+    replay writes two markers: the first moves the watermark past every
+    open window, the second runs the batch that emits them.
+    """
+    path = join_path(control_folder(folder), f"end-{seq}")
     if is_complete(spark, path):
         return
     marker = spark.createDataFrame(
