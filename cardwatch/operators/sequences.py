@@ -22,6 +22,7 @@ from cardwatch.operators.baseline import customer_baseline
 from cardwatch.operators.card_hours import attach_card_facts
 from cardwatch.operators.reports import any_flag
 from cardwatch.operators.rules import DEFAULT_RULES, RISKY_CATEGORIES, Rule
+from cardwatch.session import checkpoint_dir
 
 MICROS = 1_000_000
 HOUR_MICROS = 3600 * MICROS
@@ -39,28 +40,30 @@ def impossible_travel_flag(tx: DataFrame, max_gap_seconds: int = 3600) -> DataFr
     """Rows in a different state from the card's previous row less than an hour earlier.
 
     Rows are ordered per card by time, then ``trans_num`` (NULL first), then
-    normalised state (NULL first) and arrival time for exact ties.  The
-    previous row comes from the same (card, hour) bucket when there is one,
-    else it is the last row of the card's previous non-empty bucket.
+    normalised state (NULL first) and arrival time for exact ties.  One
+    sorted pass over (card, hour) buckets yields each row's predecessor in
+    its bucket and marks each bucket's last row; those last rows - at most
+    one per card and hour - are ordered per card to hand each bucket the
+    last row of the card's previous non-empty bucket.
     """
     rows = (tx.where(F.col("cc_num").isNotNull() & F.col("trans_date_trans_time").isNotNull())
               .select("trans_num", "cc_num", "trans_date_trans_time",
                       norm_state("state").alias("state"),
                       hour_key("trans_date_trans_time").alias("_hk"),
                       _micros().alias("_t"), _micros("ingested_at").alias("_arrived")))
-    # Exact ties on (time, id) are ordered by state and arrival to make the order total.
-    order_key = F.struct(F.col("_t"), F.col("trans_num"), F.col("state"), F.col("_arrived"))
     point = F.struct(F.col("_t").alias("t"), F.col("state").alias("state"))
-    last_in_bucket = (rows.groupBy("cc_num", "_hk")
-                          .agg(F.max(F.struct(order_key.alias("k"), point.alias("p"))).getField("p")
-                               .alias("_last")))
-    carry = last_in_bucket.select(
-        "cc_num", "_hk",
-        F.lag("_last").over(Window.partitionBy("cc_num").orderBy("_hk")).alias("_carry"))
     in_bucket = Window.partitionBy("cc_num", "_hk").orderBy(
         "_t", F.asc_nulls_first("trans_num"), F.asc_nulls_first("state"), "_arrived")
-    with_prev = (rows.join(carry, ["cc_num", "_hk"])
-                     .withColumn("_prev", F.coalesce(F.lag(point).over(in_bucket), F.col("_carry"))))
+    ordered = rows.select(
+        "*",
+        F.lag(point).over(in_bucket).alias("_prev_in_bucket"),
+        F.lead(F.lit(1)).over(in_bucket).isNull().alias("_is_last"),
+    )
+    carry = (ordered.where(F.col("_is_last"))
+                    .select("cc_num", "_hk",
+                            F.lag(point).over(Window.partitionBy("cc_num").orderBy("_hk")).alias("_carry")))
+    with_prev = (ordered.join(carry, ["cc_num", "_hk"])
+                        .withColumn("_prev", F.coalesce(F.col("_prev_in_bucket"), F.col("_carry"))))
     gap = _whole_seconds(F.col("_t") - F.col("_prev.t"))
     prev_state = F.col("_prev.state")
     moved = ((F.col("state") != "") & (prev_state != "") & (F.col("state") != prev_state)
@@ -93,9 +96,13 @@ def sliding_hour_velocity(tx: DataFrame, max_per_hour: int = 3) -> DataFrame:
 def alert_episodes(flagged: DataFrame, gap_seconds: int = 3600,
                    rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Each card's alerts grouped into episodes split where the gap exceeds ``gap_seconds``."""
+    checkpoint_dir(flagged.sparkSession)
+    # The alerts feed three branches of the sessionising plan; a reliable
+    # checkpoint stores them once instead of re-deriving the flagged view.
     alerts = (flagged.where((any_flag(rules) == 1) & F.col("trans_date_trans_time").isNotNull())
                      .select("cc_num", "amt", "is_fraud", _micros().alias("_t"),
-                             hour_key("trans_date_trans_time").alias("_hk")))
+                             hour_key("trans_date_trans_time").alias("_hk"))
+                     .checkpoint())
     return sessionize(alerts, gap_seconds).groupBy("cc_num", "_start").agg(
         F.max("_t").alias("_end"),
         F.count(F.lit(1)).alias("alert_count"),
