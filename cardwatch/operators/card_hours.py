@@ -40,7 +40,7 @@ def hourly_counts(tx: DataFrame, time_col: str = "trans_date_trans_time") -> Dat
 
 
 def _row_slot(time_col: str) -> F.Column:
-    spread = F.pmod(F.xxhash64("trans_num", "amt", "merchant", "ingested_at"), F.lit(NULL_TIME_SPREAD))
+    spread = F.pmod(F.xxhash64("trans_num", "amt"), F.lit(NULL_TIME_SPREAD))
     return F.when(F.col(time_col).isNull(), F.lit(NULL_HOUR_KEY) - spread - 1).otherwise(F.col(HOUR_KEY))
 
 

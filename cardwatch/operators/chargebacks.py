@@ -95,3 +95,28 @@ def chargeback_rule_precision(flagged: DataFrame, chargebacks: DataFrame,
         pct(F.col(f"_cb_{i}"), F.col(f"_alerts_{i}")).alias("precision_pct"),
     ) for i, r in enumerate(rules)]
     return totals.select(F.inline(F.array(*rows)))
+
+
+def chargeback_alert_recall(flagged: DataFrame, chargebacks: DataFrame,
+                            rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Per rule, and for any rule: how many charged-back transactions it alerted on.
+
+    The complement of :func:`chargeback_rule_precision`: of the flagged-view
+    rows confirmed as fraud by a chargeback, the share each rule caught.
+    """
+    confirmed = confirmed_transactions(chargebacks)
+    charged = flagged.join(confirmed, "trans_num", "inner")
+    any_rule = F.greatest(*[F.col(r.flag_column) for r in rules])
+    totals = charged.agg(
+        F.count(F.lit(1)).alias("_charged"),
+        *[F.sum(r.flag_column).cast("long").alias(f"_caught_{i}") for i, r in enumerate(rules)],
+        F.sum(flag(any_rule == 1)).cast("long").alias("_caught_any"),
+    )
+    names = [(r.name, f"_caught_{i}") for i, r in enumerate(rules)] + [("Any rule", "_caught_any")]
+    rows = [F.struct(
+        F.lit(name).alias("rule_name"),
+        F.col("_charged").alias("charged_back_rows"),
+        F.coalesce(F.col(col), F.lit(0).cast("long")).alias("caught_rows"),
+        pct(F.coalesce(F.col(col), F.lit(0)), F.col("_charged")).alias("recall_pct"),
+    ) for name, col in names]
+    return totals.select(F.inline(F.array(*rows)))

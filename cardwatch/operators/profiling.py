@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.columns import flag, half_up_cents_mean, pct, utc_date
+from cardwatch.functions.columns import flag, half_up_cents_mean, pct, utc_date, utc_hour
 
 
 def _fraud_cases() -> Column:
@@ -216,3 +216,12 @@ def approx_dataset_overview(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.least(F.approx_count_distinct("cc_num", rsd), F.count("cc_num")).alias("approx_customers"),
         F.least(F.approx_count_distinct("merchant", rsd), F.count("merchant")).alias("approx_merchants"),
     )
+
+
+def fraud_by_hour_of_day(tx: DataFrame) -> DataFrame:
+    """Rows, fraud cases and fraud rate per UTC hour of day (NULL time: hour NULL)."""
+    return tx.groupBy(utc_hour("trans_date_trans_time").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        _fraud_cases().alias("fraud_cases"),
+    ).select("hour_of_day", "total_transactions", "fraud_cases",
+             pct(F.col("fraud_cases"), F.col("total_transactions")).alias("fraud_rate_pct"))

@@ -169,6 +169,10 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     return profiling.duplicate_delivery_report(_tx(spark, root))
 
 
+def fraud_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.fraud_by_hour_of_day(_tx(spark, root))
+
+
 def approx_dataset_overview(spark: SparkSession, root: str) -> DataFrame:
     return profiling.approx_dataset_overview(_tx(spark, root))
 
@@ -328,6 +332,10 @@ def chargeback_rule_precision(spark: SparkSession, root: str) -> DataFrame:
     return chargebacks.chargeback_rule_precision(_flagged(spark, root), tables.load_chargebacks(spark, root))
 
 
+def chargeback_alert_recall(spark: SparkSession, root: str) -> DataFrame:
+    return chargebacks.chargeback_alert_recall(_flagged(spark, root), tables.load_chargebacks(spark, root))
+
+
 # --- approximate ------------------------------------------------------------
 
 def approx_amount_percentiles_by_category(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +20,29 @@ from cardwatch.session import is_local_path, join_path, local_path, output_dir
 from cardwatch.sources.sinks import is_complete, write_table
 
 
+def _code_fingerprint() -> str:
+    """Digest of the package's code and SQL, so state written by one release is never resumed by another."""
+    package = Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for path in sorted(package.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            h.update(str(path.relative_to(package)).encode())
+            h.update(path.read_bytes())
+    return h.hexdigest()[:8]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def job_root(spark: SparkSession, source: str, job: str, output: str | None = None) -> str:
     """Output folder of ``job`` for the tables under ``source``.
 
-    The folder name carries a digest of the source location, so runs over
-    different inputs never share state.
+    The folder name carries a digest of the source location and of the
+    package code, so runs over different inputs, or by different releases,
+    never share state; reruns of the same release over the same input resume.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode() if is_local_path(source)
-                          else source.encode()).hexdigest()[:12]
+    location = os.path.abspath(source) if is_local_path(source) else source
+    digest = hashlib.sha1(f"{location}|{CODE_FINGERPRINT}".encode()).hexdigest()[:12]
     return join_path(output_dir(spark, output), job, digest)
 
 
