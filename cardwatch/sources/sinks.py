@@ -27,13 +27,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
                        fmt: str = "parquet") -> None:
     """Overwrite only the partitions of ``path`` present in ``df`` (dynamic overwrite)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.write.mode("overwrite").format(fmt)
+       .option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by).save(path))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
