@@ -95,10 +95,6 @@ FLAGGED_BASELINE_COLUMNS = ["avg_transaction_amount", "stdev_transaction_amount"
 FLAGGED_COLUMNS = FLAGGED_TXN_COLUMNS + FLAGGED_BASELINE_COLUMNS + FLAG_COLUMNS
 
 
-def rule_by_flag(flag_column: str, rules: Sequence[Rule] = DEFAULT_RULES) -> Rule:
-    return next(r for r in rules if r.flag_column == flag_column)
-
-
 def flag_transactions(
     tx: DataFrame,
     baseline: DataFrame | None = None,
@@ -242,5 +238,5 @@ __all__ = [
     "AMOUNT_SPIKE", "MAX_AMOUNT", "CATEGORY", "GEOGRAPHIC", "VELOCITY", "HOUR_KEY",
     "flag_transactions", "single_rule_flag", "amount_spike_flag", "max_amount_flag",
     "category_flag", "state_flag", "velocity_flag", "rules_from_settings",
-    "configured_rule_flags", "rule_by_flag", "flag_against_prior_baseline",
+    "configured_rule_flags", "flag_against_prior_baseline",
 ]

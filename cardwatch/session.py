@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -66,11 +65,6 @@ def output_dir(spark: SparkSession, output: str | None = None) -> str:
     return checkpoint_dir(spark) + "/cardwatch"
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder below the checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/scratch/{label}-{uuid.uuid4().hex}"
-
-
 def join_path(*parts: str) -> str:
     """Join path pieces with '/', keeping URI schemes such as ``s3a://`` intact."""
     head, *rest = parts
