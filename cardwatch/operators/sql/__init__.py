@@ -13,15 +13,22 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def reference_sql(name: str, source: str = "card_txn") -> str:
+    """The SQL of ``name``, with includes expanded and the feed table read from ``source``.
+
+    ``-- include: NAME from SOURCE`` inlines a fragment whose feed table is
+    the CTE ``SOURCE`` instead of ``card_txn``.
+    """
     text = (_HERE / f"{name}.sql").read_text()
     out = []
     for line in text.splitlines():
         stripped = line.strip()
         if stripped.startswith("-- include:"):
-            out.append(reference_sql(stripped.split(":", 1)[1].strip()).rstrip().rstrip(";"))
+            spec = stripped.split(":", 1)[1].split()
+            inner_source = spec[2] if len(spec) == 3 and spec[1] == "from" else source
+            out.append(reference_sql(spec[0], inner_source).rstrip().rstrip(";"))
         else:
-            out.append(line)
+            out.append(line.replace("FROM card_txn", f"FROM {source}") if source != "card_txn" else line)
     return "\n".join(out)
 
 
