@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cardwatch.functions.columns import flag, hit, month_start, pct, utc_date
+from cardwatch.operators.card_hours import attach_card_facts
 from cardwatch.operators.rules import DEFAULT_RULES, FLAG_COLUMNS, Rule
 from cardwatch.operators.scoring import HIGH, MEDIUM
 
@@ -257,5 +258,32 @@ __all__ = [
     "daily_alert_summary", "rule_performance", "monthly_rule_performance", "high_risk_customers",
     "fraud_preview", "rule_summary", "flag_volumes", "risk_distribution", "preview",
     "rule_overlap_matrix", "card_rule_hit_summary", "stratified_alert_sample",
-    "rule_threshold_sweep", "any_flag",
+    "rule_threshold_sweep", "any_flag", "fraud_detection_delay",
 ]
+
+
+def fraud_detection_delay(flagged: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Per card with fraud: how long after its first fraud row the rules first alerted.
+
+    ``first_alert_at`` is the earliest alert (any rule) at or after the first
+    fraud time, NULL if the rules never alerted from then on;
+    ``fraud_rows_before_alert`` counts the card's timed fraud rows strictly
+    before that alert (all of them when there is none).  The first fraud time is a
+    per-card aggregate attached through the card-hour join.
+    """
+    ts = F.col("trans_date_trans_time")
+    first_fraud = (flagged.where((F.col("is_fraud") == 1) & ts.isNotNull())
+                          .groupBy("cc_num").agg(F.min(ts).alias("first_fraud_at")))
+    rows = attach_card_facts(flagged, first_fraud)
+    alert_after = F.when((any_flag(rules) == 1) & (ts >= F.col("first_fraud_at")), ts)
+    per_card = rows.groupBy("cc_num", "first_fraud_at").agg(F.min(alert_after).alias("first_alert_at"))
+    fraud_rows = attach_card_facts(flagged.where((F.col("is_fraud") == 1) & ts.isNotNull()), per_card)
+    before = fraud_rows.groupBy("cc_num").agg(F.sum(flag(
+        F.col("first_alert_at").isNull() | (ts < F.col("first_alert_at")))).cast("long")
+        .alias("fraud_rows_before_alert"))
+    delay = F.unix_micros(F.col("first_alert_at")) - F.unix_micros(F.col("first_fraud_at"))
+    return per_card.join(before, "cc_num", "left").select(
+        "cc_num", "first_fraud_at", "first_alert_at",
+        ((delay - F.pmod(delay, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long").alias("detection_delay_seconds"),
+        F.coalesce(F.col("fraud_rows_before_alert"), F.lit(0).cast("long")).alias("fraud_rows_before_alert"),
+    )

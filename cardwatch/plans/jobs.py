@@ -264,6 +264,11 @@ def card_rule_hit_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.card_rule_hit_summary(_flagged(spark, root))
 
 
+def fraud_detection_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per card with fraud: time from its first fraud row to the first alert at or after it."""
+    return reports.fraud_detection_delay(_flagged(spark, root))
+
+
 def stratified_alert_sample(spark: SparkSession, root: str) -> DataFrame:
     """An exact one-percent random sample of each rule's alerts for review."""
     return reports.stratified_alert_sample(_flagged(spark, root))
