@@ -1,24 +1,30 @@
-"""Attach per-card facts to transaction rows without a hot-card shuffle.
-
-Joining rows to a one-row-per-card table on ``cc_num`` alone sends every
-row of a card to a single task; a fleet card holding a large share of the
-feed would then stall the job.  Here the row side is instead keyed by
-(card, UTC clock hour).  The card facts are first joined to the card's
-hourly row counts - a small, pre-aggregated table with at most one row per
-card and hour - and the rows meet that table on (card, hour).  A hot card
-is thereby spread over the hours it was active in, and the hourly count
-the velocity rule needs comes with it for free.
-
-Rows without a time share one hour bucket per card.  To keep that bucket
-from becoming a hot spot of its own, such rows are spread over
-``NULL_TIME_SPREAD`` join slots by a hash of their content, and the
-bucket's card facts are replicated to each slot.
+"""Attach per-card facts and hourly counts to transaction rows, safely under skew.
+
+Most cards are small: their rows are joined to the card's facts on
+``cc_num`` and the hourly count comes from a window over (card, hour),
+which needs no second shuffle because hash partitioning on the card
+already clusters every (card, hour).  One shuffle of the feed in total.
+
+A hot card - more rows than ``spark.cardwatch.hotCardRows`` (default one
+million) - would put all its rows in one task that way.  Its rows are
+instead keyed by (card, UTC clock hour): the card facts are first joined to
+the card's hourly row counts (a pre-aggregated table with at most one row
+per card and hour) and the rows meet that table on (card, hour), so the hot
+card is spread over the hours it was active in.  Rows without a time share
+one hour bucket per card; for hot cards they are spread over
+``NULL_TIME_SPREAD`` join slots by a hash of their content, and the bucket's
+facts are replicated to each slot.
+
+Hot cards are found with a map-side-combined count per card; there can be
+at most (rows / threshold) of them, a bound that makes the list safe to
+broadcast.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cardwatch.functions.columns import NULL_HOUR_KEY, hour_key
 
@@ -44,12 +50,19 @@ def _row_slot(time_col: str) -> F.Column:
     return F.when(F.col(time_col).isNull(), F.lit(NULL_HOUR_KEY) - spread - 1).otherwise(F.col(HOUR_KEY))
 
 
+HOT_CARD_ROWS_CONF = "spark.cardwatch.hotCardRows"
+HOT_CARD_ROWS = 1_000_000
+
+
+def hot_card_threshold(tx: DataFrame) -> int:
+    return int(tx.sparkSession.conf.get(HOT_CARD_ROWS_CONF, str(HOT_CARD_ROWS)))
+
+
 def attach_card_facts(
     tx: DataFrame,
     facts: DataFrame | None,
     time_col: str = "trans_date_trans_time",
     how: str = "inner",
-    hourly: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of ``tx`` with a card number, joined to the card's ``facts`` and hourly count.
 
@@ -59,7 +72,25 @@ def attach_card_facts(
     ``_hour_rows``, the number of the card's rows in the same UTC clock hour,
     and ``_hour_key``; callers drop them when done.
     """
-    hourly = hourly if hourly is not None else hourly_counts(tx, time_col)
+    carded = tx.where(F.col("cc_num").isNotNull())
+    threshold = hot_card_threshold(tx)
+    hot = (carded.groupBy("cc_num").agg(F.count(F.lit(1)).alias("_card_rows"))
+                 .where(F.col("_card_rows") > threshold)
+                 .select("cc_num", F.lit(True).alias("_hot")))
+    marked = carded.join(F.broadcast(hot), "cc_num", "left")
+    cold = _attach_by_card(marked.where(F.col("_hot").isNull()).drop("_hot"), facts, time_col, how)
+    warm = _attach_by_card_hour(marked.where(F.col("_hot")).drop("_hot"), facts, time_col, how)
+    return cold.unionByName(warm)
+
+
+def _attach_by_card(rows: DataFrame, facts: DataFrame | None, time_col: str, how: str) -> DataFrame:
+    joined = rows if facts is None else rows.join(facts, "cc_num", how)
+    keyed = with_hour_key(joined, time_col)
+    return keyed.withColumn(HOUR_ROWS, F.count(F.lit(1)).over(Window.partitionBy("cc_num", HOUR_KEY)))
+
+
+def _attach_by_card_hour(rows: DataFrame, facts: DataFrame | None, time_col: str, how: str) -> DataFrame:
+    hourly = hourly_counts(rows, time_col)
     dim = hourly
     if facts is not None:
         dim = hourly.join(facts, "cc_num", how)
@@ -71,6 +102,5 @@ def attach_card_facts(
              .otherwise(F.array(F.col(HOUR_KEY)))
         ),
     ).drop(HOUR_KEY)
-    rows = (with_hour_key(tx.where(F.col("cc_num").isNotNull()), time_col)
-            .withColumn(SLOT, _row_slot(time_col)))
-    return rows.join(dim, ["cc_num", SLOT], "inner").drop(SLOT)
+    keyed = with_hour_key(rows, time_col).withColumn(SLOT, _row_slot(time_col))
+    return keyed.join(dim, ["cc_num", SLOT], "inner").drop(SLOT)
