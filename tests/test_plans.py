@@ -27,8 +27,9 @@ def test_no_python_in_the_monitoring_chain(tx):
 
 
 def test_rule_performance_aggregates_once(tx):
-    text = plan(reports.rule_performance(rules.flag_transactions(tx)))
-    assert "Union" not in text
+    flagged = rules.flag_transactions(tx)
+    text = plan(reports.rule_performance(flagged))
+    assert text.count("Union") == plan(flagged).count("Union")
     assert "Generate inline" in text
 
 
