@@ -98,9 +98,27 @@ def write_end_marker(spark: SparkSession, folder: str, seq: int = 1) -> None:
     marker.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def run_available(query_builder, checkpoint: str, sink: str) -> None:
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None = None):
+    """Start a streaming query whose state is split into ``state_partitions`` partitions.
+
+    The count is fixed in the checkpoint when a query first starts; it
+    defaults to the cluster's parallelism rather than the session's batch
+    shuffle setting, which is usually sized for far larger batch jobs.  The
+    session setting is restored once the query has started.
+    """
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(parts))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def run_available(query_builder, checkpoint: str, sink: str, state_partitions: int | None = None) -> None:
     """Run a streaming query until all available input is processed."""
-    q = (query_builder.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint).option("path", sink)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    writer = (query_builder.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", sink)
+              .trigger(availableNow=True))
+    start_with_state_partitions(writer, query_builder.sparkSession, state_partitions).awaitTermination()
