@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.llm.byte_bpe import encode_and_decode, with_digests
+from cardwatch.llm.language_id import held_out_languages
 from cardwatch.llm.ngram_join import similar_documents
+from cardwatch.llm.secret_scan import scan_secrets, summarise_secrets
+from cardwatch.llm.toxicity import held_out_toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -15,3 +19,25 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Class of near copies and number of links of every document."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
     return similar_documents(documents).select("doc_id", "class_id", "n_links")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document."""
+    return held_out_languages(_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return held_out_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def document_tokens(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    return with_digests(encode_and_decode(documents, ranks_path)) \
+        .select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets found in every document."""
+    return summarise_secrets(scan_secrets(_table(spark, root, "documents").select("doc_id", "text")))
