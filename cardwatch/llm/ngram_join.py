@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.blocks import LINKS, classes_of, deal_blocks, summarise_links
 from cardwatch.llm.words import shingles, word_hashes
 from cardwatch.operators.graph import connected_components
 from cardwatch.session import checkpoint_dir
@@ -110,25 +111,14 @@ def _compare(n: int, threshold: float):
         one, two = int(rows["block_a"][0]), int(rows["block_b"][0])
         block = rows["block"].to_numpy()
         a, b = np.flatnonzero(block == one), np.flatnonzero(block == two)
-        links, head = np.zeros(len(rows), np.int64), np.arange(len(rows))
-
-        def root(x: int) -> int:
-            while head[x] != x:
-                head[x] = head[head[x]]
-                x = head[x]
-            return x
-
+        pairs = [(np.zeros(0, np.int64),) * 2]
         if len(a) and len(b):
             for i, shared in zip(a, overlaps([sets[x] for x in a], [sets[x] for x in b])):
                 near = b[shared >= threshold * (sizes[i] + sizes[b] - shared) - 1e-9]
                 near = near[near > i] if one == two else near
-                links[i] += copies[near].sum()
-                links[near] += copies[i]
-                for j in near:
-                    p, q = root(int(i)), root(int(j))
-                    head[max(p, q)] = min(p, q)
-        roots = [root(x) for x in range(len(rows))]
-        return pd.DataFrame({"node": rows["node"], "links": links, "hub": rows["node"].to_numpy()[roots]})
+                pairs.append((np.full(len(near), i), near))
+        left, right = (np.concatenate(side) for side in zip(*pairs))
+        return summarise_links(rows["node"], copies, left, right)
     return run
 
 
@@ -168,24 +158,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     wanted = texts.join(members, "node").where(F.col("id").eqNullSafe(F.col("first_id"))) \
                   .select("node", "component", "copies", word_hashes(F.col("text")).alias("words"))
     wanted = wanted.checkpoint()
-    blocks = (wanted.groupBy("component").agg(F.sum(F.size("words").cast("long")).alias("weight"))
-                    .select("component", F.ceil(F.col("weight") / block_shingles).cast("int").alias("n_blocks")))
-    dealt = (wanted.join(blocks, "component")
-                   .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
-                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-                   .select("component", "node", "copies", "words", "block",
-                           F.least("block", "other").alias("block_a"),
-                           F.greatest("block", "other").alias("block_b")))
+    dealt = deal_blocks(wanted, ["component"], F.size("words").cast("long"), block_shingles)
     found = (dealt.groupBy("component", "block_a", "block_b")
-                  .applyInPandas(_compare(n, threshold), "node binary, links long, hub binary")).checkpoint()
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = connected_components(found.where("links > 0"), "node", "hub")
-    linked = (classes.join(nodes.select("node", "first_id"), "node")
-                     .groupBy("component").agg(F.min("first_id").alias("class_first"))
-                     .join(classes, "component").select("node", "class_first"))
-    facts = (nodes.join(linked, "node", "left").join(links, "node", "left")
-                  .select("node", F.coalesce("class_first", "first_id").alias("class_id"),
-                          (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+                  .applyInPandas(_compare(n, threshold), LINKS.format(type="binary"))).checkpoint()
+    facts = classes_of(nodes, found)
     return (source.join(facts, "node", "left")
                   .select(*columns, F.coalesce("class_id", ident).alias("class_id"),
                           F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.llm.byte_bpe import encode_and_decode, with_digests
+from cardwatch.llm.decontamination import find_leaks
+from cardwatch.llm.hidden_markov import held_out_likelihood
 from cardwatch.llm.language_id import held_out_languages
+from cardwatch.llm.line_dedup import remove_repeated_passages
 from cardwatch.llm.ngram_join import similar_documents
+from cardwatch.llm.pseudonyms import pseudonymise
 from cardwatch.llm.secret_scan import scan_secrets, summarise_secrets
 from cardwatch.llm.toxicity import held_out_toxicity
+from cardwatch.llm.vector_links import link_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,3 +46,29 @@ def document_tokens(spark: SparkSession, root: str, ranks_path: str | None = Non
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets found in every document."""
     return summarise_secrets(scan_secrets(_table(spark, root, "documents").select("doc_id", "text")))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, and which."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    return find_leaks(documents, _table(spark, root, "benchmark")).select("doc_id", "item_id", "share")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that other documents brought first."""
+    return remove_repeated_passages(_table(spark, root, "documents"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a hidden Markov model and under word frequencies."""
+    return held_out_likelihood(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with personal numbers, dates and addresses replaced by pseudonyms."""
+    return pseudonymise(_table(spark, root, "documents"))
+
+
+def vector_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Near copies among the embeddings of each label."""
+    return link_vectors(_table(spark, root, "embeddings"))

@@ -43,8 +43,8 @@ def shingles(words: np.ndarray, starts: np.ndarray, n: int) -> tuple[np.ndarray,
     place = np.arange(len(out)) - out_starts[:-1][owner] + starts[:-1][owner]
     out[inside] = rolled[place[inside]]
     for i in np.flatnonzero(~full & (lengths > 0)):
-        value = np.uint64(lengths[i])
-        for w in words[starts[i]:starts[i + 1]]:
-            value = value * _MIX + w
-        out[out_starts[i]] = value
+        value = lengths[i:i + 1].astype(np.uint64)
+        for w in range(starts[i], starts[i + 1]):
+            value = value * _MIX + words[w]
+        out[out_starts[i]] = value[0]
     return scramble(out), out_starts
