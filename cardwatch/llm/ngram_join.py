@@ -17,12 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.blocks import LINKS, classes_of, deal_blocks, summarise_links
-from cardwatch.llm.words import shingles, word_hashes
+from cardwatch.llm.words import hash_words, remembered_hashes, shingles
 from cardwatch.operators.graph import connected_components
 from cardwatch.session import checkpoint_dir
 
@@ -30,7 +29,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.9999
 MAX_HASHES = 128
-BLOCK_SHINGLES = 400_000
+BLOCK_CHARS = 3_000_000
 
 
 def band_plan(threshold: float = THRESHOLD, recall: float = RECALL,
@@ -67,21 +66,13 @@ def _band_hashes(sets: np.ndarray, starts: np.ndarray, bands: int, rows: int) ->
 
 
 def _signatures(n: int, bands: int, rows: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column("words")
-            lengths = np.diff(column.offsets.to_numpy())
-            kept = np.flatnonzero(lengths > 0)
-            starts = np.concatenate([[0], np.cumsum(lengths)])
-            sets, begin = shingles(column.flatten().to_numpy(zero_copy_only=False), starts, n)
-            begin = np.append(begin[:-1][kept], begin[-1])
-            if len(kept) == 0:
-                continue
-            values = _band_hashes(sets, begin, bands, rows).view(np.int64)
-            lists = pa.ListArray.from_arrays(np.arange(0, values.size + 1, bands, dtype=np.int32),
-                                             pa.array(values.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(kept)), lists],
-                                             names=["node", "bands"])
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = remembered_hashes()
+        for frame in frames:
+            if len(frame):
+                words, starts = hash_words(frame["text"].to_list(), known)
+                values = _band_hashes(*shingles(words, starts, n), bands, rows).view(np.int64)
+                yield pd.DataFrame({"node": frame["node"], "bands": list(values)})
     return run
 
 
@@ -103,9 +94,7 @@ def _compare(n: int, threshold: float):
     """Links between two blocks of one candidate group (or within one block)."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").sort_values("node").reset_index(drop=True)
-        lengths = rows["words"].map(len).to_numpy()
-        sets, begin = shingles(np.concatenate(rows["words"].to_list()),
-                               np.concatenate([[0], np.cumsum(lengths)]), n)
+        sets, begin = shingles(*hash_words(rows["text"].to_list(), remembered_hashes()), n)
         sets = [np.unique(sets[a:b]) for a, b in zip(begin, begin[1:])]
         sizes, copies = np.array([len(s) for s in sets]), rows["copies"].to_numpy()
         one, two = int(rows["block_a"][0]), int(rows["block_b"][0])
@@ -124,7 +113,7 @@ def _compare(n: int, threshold: float):
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       n: int = SHINGLE_WORDS, threshold: float = THRESHOLD,
-                      recall: float = RECALL, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+                      recall: float = RECALL, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Per row of ``docs``: its columns, ``class_id`` and ``n_links``.
 
     Two documents are linked when the Jaccard similarity of their sets of
@@ -140,14 +129,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     columns = [F.col(f"_doc.{c}").alias(c) for c in docs.columns]
     source = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))
     ident, text = F.col(f"_doc.`{id_col}`"), F.coalesce(F.col(f"_doc.`{text_col}`"), F.lit(""))
-    source = source.withColumn("node", F.when(F.trim(F.regexp_replace(text, r"\s+", " ")) != "",
-                                              F.unhex(F.md5(F.lower(text)))))
+    source = source.withColumn("node", F.when(text.rlike(r"(?U)\S"), F.unhex(F.md5(F.lower(text)))))
     texts = source.where(F.col("node").isNotNull()).select("node", ident.alias("id"), text.alias("text"))
     nodes = texts.groupBy("node").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
 
     checkpoint_dir(docs.sparkSession)
-    signed = (texts.select("node", word_hashes(F.col("text")).alias("words"))
-                   .mapInArrow(_signatures(n, bands, rows), "node binary, bands array<long>")
+    signed = (texts.select("node", "text")
+                   .mapInPandas(_signatures(n, bands, rows), "node binary, bands array<long>")
                    .checkpoint()
                    .select("node", F.explode("bands").alias("band")))
     met = (signed.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"))
@@ -156,9 +144,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     members = groups.join(nodes, "node").select("node", "component", "first_id", "copies")
     wanted = texts.join(members, "node").where(F.col("id").eqNullSafe(F.col("first_id"))) \
-                  .select("node", "component", "copies", word_hashes(F.col("text")).alias("words"))
+                  .select("node", "component", "copies", "text")
     wanted = wanted.checkpoint()
-    dealt = deal_blocks(wanted, ["component"], F.size("words").cast("long"), block_shingles)
+    dealt = deal_blocks(wanted, ["component"], F.length("text").cast("long"), block_chars)
     found = (dealt.groupBy("component", "block_a", "block_b")
                   .applyInPandas(_compare(n, threshold), LINKS.format(type="binary"))).checkpoint()
     facts = classes_of(nodes, found)

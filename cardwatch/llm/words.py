@@ -3,16 +3,38 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import xxhash
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(text: Column) -> Column:
-    """Hashes of the lower-cased, space-separated words of a text; empty for NULL or blank text."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+class Remembered(dict):
+    """Results of ``work`` for the words met lately: two generations, so usual words are never lost."""
+
+    def __init__(self, work, most: int = 250_000):
+        super().__init__()
+        self.work, self.most, self.older = work, most, {}
+
+    def __missing__(self, word: str):
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.get(word)
+        if found is None:
+            found = self.work(word)
+        self[word] = found
+        return found
+
+
+def hash_words(texts: list[str], known: Remembered) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased words of all texts end to end, and where each text begins."""
+    split = [t.lower().split() for t in texts]
+    starts = np.concatenate([[0], np.cumsum([len(s) for s in split])]).astype(np.int64)
+    return np.fromiter((known[w] for s in split for w in s), np.uint64, starts[-1]), starts
+
+
+def remembered_hashes() -> Remembered:
+    return Remembered(xxhash.xxh3_64_intdigest)
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

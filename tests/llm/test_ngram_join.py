@@ -40,7 +40,7 @@ def _edited(rng, words, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block", [400_000, 600])
+@pytest.mark.parametrize("block", [3_000_000, 3000])
 def test_equals_brute_force(spark, block):
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(300)]
@@ -49,9 +49,9 @@ def test_equals_brute_force(spark, block):
         base = [rng.choice(vocabulary) for _ in range(rng.randrange(30, 90))]
         rows += [_edited(rng, base, rng.randrange(0, 4)) for _ in range(rng.randrange(1, 9))]
     rows = list(enumerate(rows)) + [(500, None), (501, ""), (502, " \n "), (503, "two words"), (504, "Two  words"),
-                                    (505, "x"), (506, "w1 " * 5000), (506, "w1 " * 5000), (None, "two words")]
+                                    (505, "x"), (506, "w1 " * 5000), (506, "w1 " * 5000), (None, "two words"), (510, "\u00a0\u2003")]
     docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, node string")
-    got = similar_documents(docs, block_shingles=block)
+    got = similar_documents(docs, block_chars=block)
     assert got.columns == ["doc_id", "text", "node", "class_id", "n_links"]
     assert sorted(((r["doc_id"], r["class_id"], r["n_links"]) for r in got.collect()), key=str) == _brute(rows)
 
