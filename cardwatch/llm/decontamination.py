@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.words import shingles
+from cardwatch.llm.words import Remembered, shingles
 from cardwatch.session import checkpoint_dir
 
 WINDOW_WORDS = 8
@@ -38,25 +38,24 @@ _PLACEHOLDERS = np.array([0, 0x51ED27, 0x9E0A11, 0xC3B7F5], np.uint64)
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»„“”‘’…¿¡–—"
 
 
-class _Words(dict):
-    """Facts of the words met so far, packed: a hash above, then sentence end, title case and kind.
+def _facts(word: str) -> int:
+    """Facts of a word, packed: a hash above, then sentence end, title case and kind.
 
     Marks without letters or digits are 0 and no words.
     """
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        core = word.strip(_EDGES)
-        low = core.lower()
-        kind = _NUMBER if any(c.isdigit() for c in core) else _UNIT if low in UNITS else _PLAIN
-        title = kind == _PLAIN and len(core) > 1 and core[0].isupper() and core[1:].islower()
-        stop = word.rstrip("\"')»”")[-1:] in ".!?:|"
-        packed = self[word] = core and xxhash.xxh3_64_intdigest(low) >> 5 << 5 | 16 | stop << 3 | title << 2 | kind or 0
-        return packed
-
-
-def _template(words: list[str], known: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if word.isalpha() and word.islower():
+        return xxhash.xxh3_64_intdigest(word) >> 5 << 5 | 16 | (_UNIT if word in UNITS else _PLAIN)
+    core = word.strip(_EDGES)
+    if not core:
+        return 0
+    low = core.lower()
+    kind = _NUMBER if any(map(str.isdigit, core)) else _UNIT if low in UNITS else _PLAIN
+    title = kind == _PLAIN and len(core) > 1 and core[0].isupper() and core[1:].islower()
+    stop = word.rstrip("\"')»”")[-1:] in ".!?:|"
+    return xxhash.xxh3_64_intdigest(low) >> 5 << 5 | 16 | stop << 3 | title << 2 | kind
+
+
+def _template(words: list[str], known: Remembered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Template hash, kind and place of every word; a title-cased word within a sentence is a name."""
     facts = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     place = np.flatnonzero(facts)
@@ -70,7 +69,7 @@ def _template(words: list[str], known: _Words) -> tuple[np.ndarray, np.ndarray,
 def _windows(n: int, wanted=None):
     """Template windows of each text with their place and details; all of them, or those ``wanted`` lists."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _Words()
+        known = Remembered(_facts)
         looked_for = wanted.value if wanted is not None else None
         for frame in frames:
             out = []
