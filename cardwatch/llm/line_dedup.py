@@ -21,12 +21,13 @@ LEAST_WORDS = 50
 def _line_windows(text: Column, least_words: int) -> Column:
     """Rolling hashes over each line and its successor, and of single lines long enough for a passage.
 
-    Blank lines are skipped; ``at`` is a line's number, ``next`` that of the
+    Blank lines are skipped; words are counted by the spaces between them; ``at`` is a line's number, ``next`` that of the
     line the window ends with.
     """
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
         i.alias("at"), F.xxhash64(line).alias("hash"),
-        F.regexp_count(line, F.lit(r"\S+")).alias("words")))
+        F.when(F.btrim(line, F.lit(" \t\r\f\v")) == "", 0)
+        .otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words")))
     lines = F.filter(lines, lambda x: x["words"] > 0)
     pairs = F.zip_with(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))),
                        F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))),
@@ -68,7 +69,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = source.where(F.col(f"`{text_col}`").isNotNull()).select("_doc", F.col(f"`{text_col}`").alias("text"))
 
     windows = (texts.select("_doc", F.explode(_line_windows(F.col("text"), least_words)).alias("w"))
-                    .select("_doc", "w.*"))
+                    .select("_doc", "w.*").checkpoint())
     use = F.struct("_doc", "at", "next")
     first = (windows.groupBy("rolled").agg(F.min(use).alias("first"), F.max(use).alias("last"))
                     .where("first <> last").select("rolled", "first"))
