@@ -20,8 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.words import Remembered
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 250_000
+REMEMBERED = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -67,56 +69,59 @@ class PerfectHash:
         return found[1] if found is not None and found[0] == key else None
 
 
-class ByteEncoder(dict):
-    """Packed ids of texts; as a mapping, the packed ids of pre-tokens met lately."""
+class ByteEncoder:
+    """Encodes texts to packed ids, and back."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
-        super().__init__()
         self.ranks, self.pattern = ranks, pattern
-        self.whole = PerfectHash(ranks)
         self.find = regex.compile(pattern).findall
+        self.whole = PerfectHash(ranks)
         self.tokens = {i: token for token, i in ranks.items()}
+        self.known = Remembered(self.pack, REMEMBERED)
 
     def __reduce__(self):
         return ByteEncoder, (self.ranks, self.pattern)
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
+    def pack(self, piece: str) -> bytes:
+        """Packed ids of one pre-token."""
         raw = piece.encode()
-        known = self.whole.get(raw)
-        ids = [known] if known is not None else self.merge(raw)
-        packed = self[piece] = b"".join(i.to_bytes(4, "little") for i in ids)
-        return packed
+        token = self.whole.get(raw)
+        return array("I", self.merge(raw) if token is None else (token,)).tobytes()
 
     def merge(self, raw: bytes) -> list[int]:
         """Ids after merging the lowest-ranked neighbours first, the leftmost among equals."""
-        ranks, n = self.ranks, len(raw)
-        end = list(range(1, n + 1))  # a part begins at its index and ends here; 0: merged away
-        before = list(range(-1, n - 1))
-        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := ranks.get(raw[i:i + 2])) is not None]
+        ranks, n, push, pop = self.ranks.get, len(raw), heapq.heappush, heapq.heappop
+        end = list(range(1, n + 1))  # where the part that begins at an index ends
+        before = list(range(-1, n - 1))  # where the part before it begins
+        joint = [ranks(raw[i:i + 2]) for i in range(n - 1)]  # rank of a part joined with the next
+        joint.append(None)
+        heap = [rank * n + i for i, rank in enumerate(joint) if rank is not None]
         heapq.heapify(heap)
         while heap:
-            _, i, stop = heapq.heappop(heap)
-            middle = end[i]
-            if not middle or middle >= n or end[middle] != stop:
+            rank, i = divmod(pop(heap), n)
+            if joint[i] != rank:
                 continue
-            end[i], end[middle] = stop, 0
+            middle = end[i]
+            stop = end[i] = end[middle]
+            joint[i] = joint[middle] = None
             if stop < n:
                 before[stop] = i
-                if (rank := ranks.get(raw[i:end[stop]])) is not None:
-                    heapq.heappush(heap, (rank, i, end[stop]))
+                rank = joint[i] = ranks(raw[i:end[stop]])
+                if rank is not None:
+                    push(heap, rank * n + i)
             left = before[i]
-            if left >= 0 and (rank := ranks.get(raw[left:stop])) is not None:
-                heapq.heappush(heap, (rank, left, stop))
+            if left >= 0:
+                rank = joint[left] = ranks(raw[left:stop])
+                if rank is not None:
+                    push(heap, rank * n + left)
         out, i = [], 0
         while i < n:
-            out.append(ranks[raw[i:end[i]]])
+            out.append(ranks(raw[i:end[i]]))
             i = end[i]
         return out
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.find(text)))
+        return b"".join(map(self.known.__getitem__, self.find(text)))
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I")))
