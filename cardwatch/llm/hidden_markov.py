@@ -61,6 +61,23 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(run, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The most frequent words, at most ``most``, all those above one count, in order of their counts.
+
+    The bound on the count comes from a histogram on a logarithmic scale,
+    so no task sends more than its part of the answer.
+    """
+    level = F.floor(F.log2("c") * 64)
+    found, chosen = 0, None
+    for step, words in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        found += words
+        if found > most:
+            break
+        chosen = step
+    kept = counts.where(F.lit(False) if chosen is None else level >= chosen).toPandas()
+    return kept.sort_values(["c", "word"], ascending=[False, True]).reset_index(drop=True)
+
+
 def ending(word: bytes) -> int:
     """Shared symbol of a word that has none of its own."""
     return OWN_SYMBOLS + zlib.crc32(word[-3:]) % ENDINGS
@@ -166,7 +183,7 @@ def learn(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds=ROUN
     and the weight by which words that share a symbol divide it.
     """
     spark = texts.sparkSession
-    top = counts.orderBy(F.desc("c"), "word").limit(TABLE_WORDS).toPandas()
+    top = frequent_words(counts, TABLE_WORDS)
     own = top["word"].head(OWN_SYMBOLS).to_list()
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
 
