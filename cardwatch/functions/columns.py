@@ -113,9 +113,10 @@ def norm_state(c: Column | str) -> Column:
 def fold_merchant(c: Column | str) -> Column:
     """Merchant name trimmed and case-folded; NULL when empty.
 
-    ``lower`` under the UTF8 lower-case collation is Spark's Unicode-aware
-    case mapping, which folds accented capitals too.
+    Upper case first: it writes out letters whose capitals take two, such as
+    a sharp s, so that both spellings meet.  The trim stands between the two
+    because the optimizer drops an upper case directly inside a lower case.
     """
     col = F.col(c) if isinstance(c, str) else c
-    folded = F.lower(F.trim(col))
+    folded = F.lower(F.trim(F.upper(col)))
     return F.when(folded == "", F.lit(None)).otherwise(folded)

@@ -131,11 +131,15 @@ def data_quality_profile(tx: DataFrame, categories: DataFrame,
     long = checked.select(F.inline(cells))
     per_value = long.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("bad").alias("_bad"))
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("_rows")).otherwise(0)).cast("long").alias("null_count"),
         F.count("value").alias("distinct_count"),
         F.sum("_bad").cast("long").alias("bad_count"),
     )
+    names = tx.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, rules))).alias("column_name"))
+    counts = ["null_count", "distinct_count", "bad_count"]
+    return names.join(found, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts])
 
 
 def orphan_reference_report(tx: DataFrame, holders: DataFrame, chargebacks: DataFrame) -> DataFrame:

@@ -207,6 +207,9 @@ def stratified_alert_sample(flagged: DataFrame, fraction: float = 0.01, seed: in
         "trans_num", "cc_num", "amt", "is_fraud", "trans_date_trans_time", "category",
         "state", "merchant",
     ).where(F.col("rule_name").isNotNull())
+    # Exact copies are counted and told apart by number, so each is drawn on its own.
+    copies = alerts.groupBy(*alerts.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    alerts = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_copies")
     key = F.xxhash64(F.lit(seed), *alerts.columns)
     keyed = alerts.withColumn("_key", key).withColumn("_bucket", F.pmod(F.col("_key"), F.lit(SAMPLE_BUCKETS)))
     sizes = keyed.groupBy("rule_name", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -219,7 +222,7 @@ def stratified_alert_sample(flagged: DataFrame, fraction: float = 0.01, seed: in
                  .select("rule_name", "_bucket", "_take"))
     # At most one row per rule and bucket: a fixed bound, safe to broadcast.
     chosen = keyed.join(F.broadcast(take), ["rule_name", "_bucket"])
-    rank = F.row_number().over(Window.partitionBy("rule_name", "_bucket").orderBy("_key", "trans_num"))
+    rank = F.row_number().over(Window.partitionBy("rule_name", "_bucket").orderBy("_key", "trans_num", "_copy"))
     return (chosen.withColumn("_rank", rank)
                   .where(F.col("_rank") <= F.col("_take"))
                   .select("rule_name", "trans_num", "cc_num", "amt", "is_fraud"))

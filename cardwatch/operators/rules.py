@@ -100,6 +100,7 @@ def flag_transactions(
     baseline: DataFrame | None = None,
     rules: Sequence[Rule] = DEFAULT_RULES,
     keep_unbaselined: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every transaction of a card with a baseline, with the five rule flags.
 
@@ -107,13 +108,14 @@ def flag_transactions(
     each row is judged against a history that includes it (which is why the
     max-amount rule cannot fire then).  With ``keep_unbaselined`` rows of
     cards missing from ``baseline`` are kept with NULL baseline columns.
-    Rows without a card number are dropped; repeated rows are kept.
+    Rows without a card number are dropped; repeated rows are kept.  Columns
+    of ``tx`` named in ``carry`` are added at the end.
     """
     base = baseline if baseline is not None else customer_baseline(tx)
     facts = base.select("cc_num", *FLAGGED_BASELINE_COLUMNS)
     joined = attach_card_facts(tx, facts, how="left" if keep_unbaselined else "inner")
     return joined.select(*FLAGGED_TXN_COLUMNS, *FLAGGED_BASELINE_COLUMNS,
-                         *[r.flag() for r in rules])
+                         *[r.flag() for r in rules], *carry)
 
 
 def single_rule_flag(tx: DataFrame, rule: Rule, baseline: DataFrame | None = None) -> DataFrame:

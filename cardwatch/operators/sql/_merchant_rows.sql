@@ -1,3 +1,3 @@
 m AS (
-  SELECT *, nullif(lower(trim(merchant)), '') AS mkey FROM card_txn
+  SELECT *, nullif(replace(lower(trim(merchant)), 'ß', 'ss'), '') AS mkey FROM card_txn
 )

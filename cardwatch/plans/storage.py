@@ -11,51 +11,34 @@ replaces, so reruns never duplicate rows.
 from __future__ import annotations
 
 import hashlib
-import os
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.session import is_local_path, join_path, local_path, output_dir
+from cardwatch.session import file_system, join_path, output_dir
 from cardwatch.sources.sinks import is_complete, write_table
 
 
-def _code_fingerprint() -> str:
-    """Digest of the package's code and SQL, so state written by one release is never resumed by another."""
-    package = Path(__file__).resolve().parent.parent
-    h = hashlib.sha1()
-    for path in sorted(package.rglob("*")):
-        if path.suffix in (".py", ".sql"):
-            h.update(str(path.relative_to(package)).encode())
-            h.update(path.read_bytes())
-    return h.hexdigest()[:8]
-
-
-CODE_FINGERPRINT = _code_fingerprint()
+#: Raise when a release can no longer read the state an earlier one stored.
+STATE_FORMAT = 1
 
 
 def job_root(spark: SparkSession, source: str, job: str, output: str | None = None) -> str:
     """Output folder of ``job`` for the tables under ``source``.
 
-    The folder name carries a digest of the source location and of the
-    package code, so runs over different inputs, or by different releases,
-    never share state; reruns of the same release over the same input resume.
+    The folder name carries a digest of the source location and the version
+    of the state's format, so jobs over different inputs never share state,
+    and reruns resume, also with a later release.
     """
-    location = os.path.abspath(source) if is_local_path(source) else source
-    digest = hashlib.sha1(f"{location}|{CODE_FINGERPRINT}".encode()).hexdigest()[:12]
+    location = file_system(spark, source)[1].toString()
+    digest = hashlib.sha1(f"{location}|{STATE_FORMAT}".encode()).hexdigest()[:12]
     return join_path(output_dir(spark, output), job, digest)
 
 
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    if is_local_path(path):
-        p = local_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    fs, hadoop = file_system(spark, path)
+    if not fs.exists(hadoop):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop) if s.isDirectory())
 
 
 def versions(spark: SparkSession, table: str) -> list[int]:

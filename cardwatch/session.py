@@ -7,13 +7,12 @@ so jobs pin it to UTC for readable output.
 
 Jobs that persist intermediate results or cut lineage write below the
 shared checkpoint folder named by ``spark.checkpoint.dir``.  That folder
-must be reachable from every executor, which is why the package never
-falls back to a machine-local temporary folder.
+must be reachable from every executor.  Only a session on a single machine
+that names none gets a temporary folder there.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -71,23 +70,18 @@ def join_path(*parts: str) -> str:
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or ":" not in path.split("/", 1)[0]
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it names it.
 
-
-def local_path(path: str) -> str:
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
+    A path without a scheme belongs to the cluster's default file system,
+    just as when Spark reads or writes it.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(hadoop)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a file or folder exists."""
+    fs, hadoop = file_system(spark, path)
+    return fs.exists(hadoop)

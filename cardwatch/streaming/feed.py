@@ -8,30 +8,22 @@ the purchase, so rows the watermark could drop are exactly the late rows
 the reports leave out - provided arrival never precedes the purchase
 (``data_quality_profile`` counts rows that break this).
 
-A bounded replay closes its last windows with end-of-input markers: rows
-without a card, dated far in the future, written into a control folder
-that is read as a second stream.  They move the watermark past every open
-window and are themselves excluded from all results.  Rows without a card
-are therefore kept through the streaming query and dropped when the sink
-is read: a filter on the card placed inside the query would be pushed below
-the watermark by the optimizer and would hide the markers from it.
+The watermark follows the rows alone, so windows at the end of the feed stay
+open until later rows close them.  A job's result is made of the closed
+windows in its sink and, computed from the feed, the windows still open.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.session import is_local_path, join_path, local_path
+from cardwatch.session import file_system, join_path, path_exists
 from cardwatch.sources.schemas import CARD_TXN
-from cardwatch.sources.sinks import is_complete
+from cardwatch.sources.sinks import write_table
 
 LATENESS = "6 hours"
 LATENESS_MICROS = 6 * 3600 * 1_000_000
-END_OF_INPUT = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def stream_location(spark: SparkSession, source: str) -> str:
@@ -40,14 +32,7 @@ def stream_location(spark: SparkSession, source: str) -> str:
     A landing folder is used as it is; a single file becomes a glob that
     matches just that file, since the stream source watches folders.
     """
-    if is_local_path(source):
-        if os.path.isfile(local_path(source)):
-            head, name = source.rsplit("/", 1)
-            return f"{head}/[{name[0]}]{name[1:]}"
-        return source
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(source)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, source)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         head, name = source.rsplit("/", 1)
         return f"{head}/[{name[0]}]{name[1:]}"
@@ -67,37 +52,6 @@ def on_time(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("trans_date_trans_time").isNotNull() & (delay <= F.lit(LATENESS_MICROS)))
 
 
-def control_folder(folder: str) -> str:
-    return join_path(folder, "control")
-
-
-def read_control(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.readStream.schema(CARD_TXN).option("recursiveFileLookup", "true")
-                 .parquet(control_folder(folder)))
-
-
-def ensure_control_folder(spark: SparkSession, folder: str) -> None:
-    """Create the control folder with an empty file so the control stream can start."""
-    path = join_path(control_folder(folder), "empty")
-    if not is_complete(spark, path):
-        spark.createDataFrame([], CARD_TXN).write.mode("overwrite").parquet(path)
-
-
-def write_end_marker(spark: SparkSession, folder: str, seq: int = 1) -> None:
-    """Drop end-of-input marker ``seq`` into the control folder (idempotent).
-
-    The watermark a batch computes takes effect in the next batch, so a
-    replay writes two markers: the first moves the watermark past every
-    open window, the second runs the batch that emits them.
-    """
-    path = join_path(control_folder(folder), f"end-{seq}")
-    if is_complete(spark, path):
-        return
-    marker = spark.createDataFrame(
-        [(None, None, END_OF_INPUT, None, None, None, None, None, END_OF_INPUT)], CARD_TXN)
-    marker.coalesce(1).write.mode("overwrite").parquet(path)
-
-
 def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None = None):
     """Start a streaming query whose state is split into ``state_partitions`` partitions.
 
@@ -116,9 +70,29 @@ def start_with_state_partitions(writer, spark: SparkSession, state_partitions: i
         spark.conf.set(key, previous)
 
 
-def run_available(query_builder, checkpoint: str, sink: str, state_partitions: int | None = None) -> None:
-    """Run a streaming query until all available input is processed."""
+def run_available(query_builder, checkpoint: str, sink: str, state_partitions: int | None = None) -> str | None:
+    """Run a streaming query until all available input is processed.
+
+    Returns the watermark its last batch worked with (ISO 8601), if it ran any.
+    """
     writer = (query_builder.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink)
               .trigger(availableNow=True))
-    start_with_state_partitions(writer, query_builder.sparkSession, state_partitions).awaitTermination()
+    query = start_with_state_partitions(writer, query_builder.sparkSession, state_partitions)
+    query.awaitTermination()
+    marks = [p["eventTime"]["watermark"] for p in query.recentProgress if "watermark" in (p["eventTime"] or {})]
+    return max(marks, default=None)
+
+
+def run_windows(query_builder, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Run a windowed query over what has arrived: the closed windows, and the watermark (``closed_until``).
+
+    The watermark is stored next to the sink, since a run without new files
+    reports none.  It may lag behind the sink after a stop between the two
+    writes, so open windows must still be checked against the sink.
+    """
+    spark, sink, mark = query_builder.sparkSession, join_path(folder, "sink"), join_path(folder, "watermark")
+    reached = run_available(query_builder, join_path(folder, "checkpoint"), sink)
+    if reached is not None or not path_exists(spark, mark):
+        write_table(spark.sql("SELECT to_timestamp(:t) AS closed_until", {"t": reached or "1970-01-01T00:00:00Z"}), mark)
+    return spark.read.schema(query_builder.schema).parquet(sink), spark.read.parquet(mark)
