@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from array import array
 
 import pandas as pd
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.words import Remembered
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 300_000
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}  # letters, numbers, white space
+PATTERN = SPLIT.format(**CLASSES)
+REMEMBERED = 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -69,18 +72,40 @@ class PerfectHash:
         return found[1] if found is not None and found[0] == key else None
 
 
+class Splitter:
+    """Cuts texts into pre-tokens.
+
+    The standard library's matcher is the faster one but knows no character
+    classes by property, so their members are spelled out for it.  It looks
+    them up in a table only up to U+FFFF; texts with characters beyond go
+    to ``regex``.
+    """
+
+    def __init__(self):
+        usual = ["".join(map(chr, part)) for part in (range(0xD800), range(0xE000, 0x10000))]
+        members = {name: "".join(f"{re.escape(run[0][0])}-{re.escape(run[0][-1])}"
+                                 for part in usual for run in regex.finditer(f"{kind}+", part))
+                   for name, kind in CLASSES.items()}
+        self.usual = re.compile(SPLIT.format(**members)).findall
+        self.beyond = re.compile("[\U00010000-\U0010ffff]").search
+        self.any = regex.compile(PATTERN).findall
+
+    def __call__(self, text: str) -> list[str]:
+        return self.any(text) if self.beyond(text) else self.usual(text)
+
+
 class ByteEncoder:
     """Encodes texts to packed ids, and back."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
-        self.ranks, self.pattern = ranks, pattern
-        self.find = regex.compile(pattern).findall
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.find = Splitter()
         self.whole = PerfectHash(ranks)
         self.tokens = {i: token for token, i in ranks.items()}
         self.known = Remembered(self.pack, REMEMBERED)
 
     def __reduce__(self):
-        return ByteEncoder, (self.ranks, self.pattern)
+        return ByteEncoder, (self.ranks,)
 
     def pack(self, piece: str) -> bytes:
         """Packed ids of one pre-token."""
@@ -124,7 +149,7 @@ class ByteEncoder:
         return b"".join(map(self.known.__getitem__, self.find(text)))
 
     def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I")))
+        return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I").tolist()))
 
 
 def default_ranks() -> str:
