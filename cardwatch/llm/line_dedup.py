@@ -70,10 +70,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     windows = (texts.select("_doc", F.explode(_line_windows(F.col("text"), least_words)).alias("w"))
                     .select("_doc", "w.*").checkpoint())
+    # The few hashes that repeat are found by a plain count, before anything is compared or sorted.
+    counted = windows.groupBy("rolled").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rolled")
+    again = windows.join(counted.hint("shuffle_hash"), "rolled").checkpoint()
     use = F.struct("_doc", "at", "next")
-    first = (windows.groupBy("rolled").agg(F.min(use).alias("first"), F.max(use).alias("last"))
-                    .where("first <> last").select("rolled", "first"))
-    repeated = windows.join(first, "rolled").select("_doc", "at", "next", "words", "next_words", "first").checkpoint()
+    first = (again.groupBy("rolled").agg(F.min(use).alias("first"), F.max(use).alias("last"))
+                  .where("first <> last").select("rolled", "first"))
+    repeated = again.join(first, "rolled").select("_doc", "at", "next", "words", "next_words", "first").checkpoint()
 
     # Chunks: lines touched by repeated windows, as long as each window begins where an earlier one has reached.
     order = Window.partitionBy("_doc").orderBy("at", "next")
