@@ -10,6 +10,8 @@ are, byte for byte, copies of an earlier document's lines.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,13 @@ def _line_windows(text: Column, least_words: int) -> Column:
     return F.concat(pairs, single)
 
 
+def _stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written to the shared checkpoint folder as Parquet, a fraction of a checkpoint's size here."""
+    path = f"{checkpoint_dir(frame.sparkSession)}/passages-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def _runs(lines: DataFrame) -> DataFrame:
     """Per document, the numbered lines as an array of unbroken runs (``start``, ``end``)."""
     order = Window.partitionBy("_doc").orderBy("line")
@@ -61,22 +70,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     one document and keep or lose the same lines.  Rows without an id come
     after all others; NULL texts stay NULL.
     """
-    checkpoint_dir(docs.sparkSession)
     kept = [c for c in docs.columns if c != "lines_removed"]
     place = F.struct(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(2**63 - 1)).alias("id"),
                      F.xxhash64(f"`{text_col}`").alias("text"))
     source = docs.select(place.alias("_doc"), *[F.col(f"`{c}`") for c in kept])
     texts = source.where(F.col(f"`{text_col}`").isNotNull()).select("_doc", F.col(f"`{text_col}`").alias("text"))
 
-    windows = (texts.select("_doc", F.explode(_line_windows(F.col("text"), least_words)).alias("w"))
-                    .select("_doc", "w.*").checkpoint())
+    windows = _stored(texts.select("_doc", F.explode(_line_windows(F.col("text"), least_words)).alias("w"))
+                           .select("_doc", "w.*"))
     # The few hashes that repeat are found by a plain count, before anything is compared or sorted.
     counted = windows.groupBy("rolled").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rolled")
-    again = windows.join(counted.hint("shuffle_hash"), "rolled").checkpoint()
+    again = _stored(windows.join(counted.hint("shuffle_hash"), "rolled"))
     use = F.struct("_doc", "at", "next")
     first = (again.groupBy("rolled").agg(F.min(use).alias("first"), F.max(use).alias("last"))
                   .where("first <> last").select("rolled", "first"))
-    repeated = again.join(first, "rolled").select("_doc", "at", "next", "words", "next_words", "first").checkpoint()
+    repeated = _stored(again.join(first, "rolled").select("_doc", "at", "next", "words", "next_words", "first"))
 
     # Chunks: lines touched by repeated windows, as long as each window begins where an earlier one has reached.
     order = Window.partitionBy("_doc").orderBy("at", "next")
@@ -86,12 +94,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.struct(F.col("at").alias("line"), F.col("words").alias("n")),
         F.struct(F.col("next").alias("line"), F.col("next_words").alias("n")))).alias("l")).select("_doc", "chunk", "l.*").distinct()
     long_enough = lines.groupBy("_doc", "chunk").agg(F.sum("n").alias("n")).where(F.col("n") >= least_words)
-    copies = (chunked.join(long_enough, ["_doc", "chunk"])
+    copies = _stored(chunked.join(long_enough, ["_doc", "chunk"])
                      .where(F.struct("_doc", "at", "next") != F.col("first"))
                      .select("_doc", F.explode(F.array_distinct(F.array(
                          F.struct(F.col("at").alias("line"), F.col("first._doc").alias("from"), F.col("first.at").alias("from_line")),
                          F.struct(F.col("next").alias("line"), F.col("first._doc").alias("from"), F.col("first.next").alias("from_line"))
-                     ))).alias("c")).select("_doc", "c.*").distinct()).checkpoint()
+                     ))).alias("c")).select("_doc", "c.*").distinct())
 
     # Byte comparison of every line to be removed with the line it copies.
     sources = copies.select(F.col("from").alias("_doc"), F.col("from_line").alias("line"))
