@@ -28,10 +28,10 @@ from cardwatch.operators.baseline import BASELINE_COLUMNS
 DIMENSIONS = ("category", "state", "hour", "merchant")
 
 
-def batch_stats(rows: DataFrame) -> DataFrame:
-    """Mergeable per-card statistics of a batch of raw rows."""
+def batch_stats(rows: DataFrame, *by: str) -> DataFrame:
+    """Mergeable per-card statistics of a batch of raw rows, apart for each value of the columns ``by``."""
     amt = F.col("amt").cast("double")
-    return rows.groupBy("cc_num").agg(
+    return rows.groupBy("cc_num", *by).agg(
         F.count("amt").alias("n_amt"),
         F.sum("amt").cast("decimal(38,2)").alias("sum_amt"),
         F.avg(amt).alias("mean_amt"),
@@ -43,8 +43,8 @@ def batch_stats(rows: DataFrame) -> DataFrame:
     )
 
 
-def batch_values(rows: DataFrame) -> DataFrame:
-    """Row counts per (card, dimension, value) of a batch of raw rows.
+def batch_values(rows: DataFrame, *by: str) -> DataFrame:
+    """Row counts per (card, dimension, value) of a batch of raw rows, apart for each value of the columns ``by``.
 
     Hours are stored as two-digit text so that text order is numeric order.
     """
@@ -55,8 +55,8 @@ def batch_values(rows: DataFrame) -> DataFrame:
         F.struct(F.lit("hour").alias("dim"), hour.alias("value")),
         F.struct(F.lit("merchant").alias("dim"), F.col("merchant").alias("value")),
     )
-    return (rows.select("cc_num", F.inline(cells))
-                .groupBy("cc_num", "dim", "value").agg(F.count(F.lit(1)).alias("n")))
+    return (rows.select("cc_num", *by, F.inline(cells))
+                .groupBy("cc_num", *by, "dim", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
 def merge_stats(old: DataFrame | None, new: DataFrame) -> DataFrame:
