@@ -3,9 +3,11 @@
 Each vector is described by its nearest pivots, in order.  Vectors close to
 each other see nearly the same pivots nearest, so candidates come from
 inverted lists: one per label and pivot, holding the vectors that have the
-pivot among their nearest.  Members of a list that share enough pivots are
-verified by their cosine.  A pair is judged only in the list of the first
-pivot they share, so every link counts once.
+pivot among their nearest.  Pivots keep a distance from each other: with many
+inside one tight group, it would be chance which of them are nearest to its
+members.  Members of a list that share enough pivots are verified by their
+cosine.  A pair is judged only in the list of the first pivot they share, so
+every link counts once.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from cardwatch.session import checkpoint_dir
 THRESHOLD = 0.98
 NEAREST, SHARED = 12, 3
 LEAST_PIVOTS, MOST_PIVOTS = 64, 2048
+#: Cosine from which on a pivot is too close to another.
+PIVOTS_APART = 0.8
 BLOCK_VECTORS = 1500
 
 
@@ -33,13 +37,19 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """About twice the square root of the number of vectors, picked by hash among distinct vectors."""
+    """At most about twice the square root of the number of vectors, picked by hash, none close to another."""
     wanted = int(min(MOST_PIVOTS, max(LEAST_PIVOTS, 2 * count ** 0.5)))
-    share = min(1.0, 2 * wanted / max(count, 1))
+    share = min(1.0, 8 * wanted / max(count, 1))
     picked = vectors.withColumn("_order", F.xxhash64("vector")) \
         .where(F.pmod("_order", F.lit(1 << 30)) < int(share * (1 << 30)) + 1) \
-        .orderBy("_order", "vector").select("vector").limit(wanted).toPandas()["vector"]
-    return _unit(picked)
+        .orderBy("_order", "vector").select("vector").limit(4 * wanted).toPandas()["vector"]
+    candidates = _unit(picked)
+    free, chosen = np.ones(len(candidates), bool), []
+    while free.any() and len(chosen) < wanted:
+        chosen.append(int(free.argmax()))
+        free &= candidates @ candidates[chosen[-1]] < PIVOTS_APART
+        free[chosen[-1]] = False
+    return candidates[chosen]
 
 
 def _describe(pivots):
@@ -93,12 +103,13 @@ def link_vectors(embeddings: DataFrame, threshold: float = THRESHOLD, shared: in
     found = None
     for size, count in nodes.groupBy(F.size("_key.vector")).count().collect():
         alike = nodes.where(F.size("_key.vector") == size).select("node", "copies", "_key.*")
-        pivots = spark.sparkContext.broadcast(choose_pivots(alike, count))
+        chosen = choose_pivots(alike, count)
+        pivots = spark.sparkContext.broadcast(chosen)
         schema = alike.schema.simpleString()[len("struct<"):-1]
         described = alike.mapInPandas(_describe(pivots), f"{schema},pivots:array<int>")
         posted = deal_blocks(described.withColumn("pivot", F.explode("pivots")), ["label", "pivot"], F.lit(1), block_vectors)
         more = posted.groupBy("label", "pivot", "block_a", "block_b").applyInPandas(
-            _compare(threshold, shared), LINKS.format(type="binary"))
+            _compare(threshold, min(shared, len(chosen))), LINKS.format(type="binary"))
         found = more if found is None else found.unionByName(more)
     if found is None:
         found = spark.createDataFrame([], LINKS.format(type="binary"))

@@ -49,6 +49,25 @@ def test_equals_brute_force(spark):
         assert sum(f == w for f, w in zip(found, want)) >= 0.95 * len(want)
 
 
+def test_links_inside_a_large_tight_group(spark):
+    rng = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    group = unit(rng.normal(size=(1, 64))) + 0.13 * unit(rng.normal(size=(4000, 64)))
+    vectors = unit(np.concatenate([group, rng.normal(size=(2000, 64))])).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    exact = unit(vectors.astype(float))
+    want = (exact @ exact.T >= 0.98).sum(1) - 1
+    got = np.array([r["n_links"] for r in link_vectors(frame).orderBy("vec_id").collect()])
+    assert want.sum() > 4000 * 3000 and (got <= want).all()
+    assert got.sum() >= 0.995 * want.sum()
+
+
+def test_fewer_pivots_than_must_be_shared(spark):
+    vectors = [[1.0, 0.01 * i] for i in range(8)]
+    frame = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    assert {(r["n_links"], r["component_id"]) for r in link_vectors(frame).collect()} == {(7, 0)}
+
+
 def test_no_vectors(spark):
     schema = "vec_id long, embedding array<float>, label int"
     assert link_vectors(spark.createDataFrame([], schema)).collect() == []
