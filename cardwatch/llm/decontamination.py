@@ -5,6 +5,9 @@ placeholders.  Windows of template words are joined on their hash.  Windows
 that lie on one alignment of item and document must also agree on how the
 details were replaced: each detail of the item stands for one and the same
 detail in the document throughout.
+
+A title-cased word that begins a sentence may be a name or not, so texts have
+two templates: one takes such words as they are, the other as names.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ WINDOW_WORDS = 8
 LEAST_SHARE = 0.5
 #: Benchmark windows looked up in one pass over the documents: 8 bytes each, broadcast.
 WINDOWS_PER_PASS = 4_000_000
+CHARS_AT_ONCE = 2_000_000
 
 UNITS = frozenset("""
 mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres
@@ -33,18 +37,25 @@ ml cl l liter liters litre litres gallon gallons cup cups
 s sec min h hr hour hours minute minutes second seconds day days week weeks month months year years
 usd eur gbp dollar dollars euro euros cent cents percent mph kmh celsius fahrenheit degree degrees
 """.split())
+#: Words that are no names, also when title-cased.
+FUNCTION_WORDS = frozenset("""
+the an this that these those he she it we they you his her its our their your my who whom whose what which when where why how
+if on at by for from to of with without into after before during until while since because although though as and or but so
+not no nor yet is are was were be been do does did has have had can could would should must shall might there here then than
+now also each every all both some any many much more most few other another such however
+""".split())
 _PLAIN, _NUMBER, _UNIT, _NAME = range(4)
 _PLACEHOLDERS = np.array([0, 0x51ED27, 0x9E0A11, 0xC3B7F5], np.uint64)
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»„“”‘’…¿¡–—"
 
 
 def _facts(word: str) -> int:
-    """Facts of a word, packed: a hash above, then sentence end, title case and kind.
+    """Facts of a word, packed: a hash above, then function word, sentence end, title case and kind.
 
     Marks without letters or digits are 0 and no words.
     """
     if word.isalpha() and word.islower():
-        return xxhash.xxh3_64_intdigest(word) >> 5 << 5 | 16 | (_UNIT if word in UNITS else _PLAIN)
+        return xxhash.xxh3_64_intdigest(word) >> 6 << 6 | 32 | (_UNIT if word in UNITS else _PLAIN)
     core = word.strip(_EDGES)
     if not core:
         return 0
@@ -52,41 +63,58 @@ def _facts(word: str) -> int:
     kind = _NUMBER if any(map(str.isdigit, core)) else _UNIT if low in UNITS else _PLAIN
     title = kind == _PLAIN and len(core) > 1 and core[0].isupper() and core[1:].islower()
     stop = word.rstrip("\"')»”")[-1:] in ".!?:|"
-    return xxhash.xxh3_64_intdigest(low) >> 5 << 5 | 16 | stop << 3 | title << 2 | kind
+    return xxhash.xxh3_64_intdigest(low) >> 6 << 6 | 32 | (low in FUNCTION_WORDS) << 4 | stop << 3 | title << 2 | kind
+
 
+def _templates(facts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both template hashes of every word: names only within sentences, and wherever a title-cased word can be one."""
+    low = (facts & np.uint64(31)).astype(np.uint8)
+    title, opens = low & 4 > 0, np.ones(len(low) + 1, bool)
+    opens[1:] = low & 8 > 0
+    opens[starts] = True
+    kinds = (np.where(title & names, _NAME, low & 3) for names in (~opens[:-1], low & 16 == 0))
+    return tuple(np.where(kind == _PLAIN, facts >> np.uint64(6), _PLACEHOLDERS[kind]) for kind in kinds)
 
-def _template(words: list[str], known: Remembered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template hash, kind and place of every word; a title-cased word within a sentence is a name."""
-    facts = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    place = np.flatnonzero(facts)
-    facts = facts[place]
-    low = (facts & np.uint64(15)).astype(np.uint8)
-    after_stop = np.concatenate([[True], low[:-1] >= 8])[:len(low)]
-    kind = np.where((low & 4 > 0) & ~after_stop, _NAME, low & 3)
-    return np.where(kind == _PLAIN, facts >> np.uint64(5), _PLACEHOLDERS[kind]), kind, place
+
+def _pieces(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows in pieces of a bounded number of characters."""
+    yield from (part for _, part in frame.groupby(frame["text"].str.len().cumsum() // CHARS_AT_ONCE, sort=False))
 
 
 def _windows(n: int, wanted=None):
-    """Template windows of each text with their place and details; all of them, or those ``wanted`` lists."""
+    """Windows of each text with their place and words; all of them, or those ``wanted`` lists."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Remembered(_facts)
         looked_for = wanted.value if wanted is not None else None
-        for frame in frames:
+
+        def is_wanted(windows: np.ndarray) -> np.ndarray:
+            if looked_for is None:
+                return np.ones(len(windows), bool)
+            return looked_for[np.minimum(np.searchsorted(looked_for, windows), len(looked_for) - 1)] == windows
+
+        for frame in (piece for whole in frames for piece in _pieces(whole)):
+            split = [text.split() for text in frame["text"]]
+            words = [w for s in split for w in s]
+            facts = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+            place = np.flatnonzero(facts)
+            facts = facts[place]
+            starts = np.searchsorted(place, np.cumsum([0, *map(len, split)]))
+            written, named = _templates(facts, starts)
+            windows, begin = shingles(written, starts, n)
+            others, _ = shingles(named, starts, n)
+            found = [(windows, begin, np.flatnonzero(is_wanted(windows)), n)]
+            differ = np.flatnonzero(others != windows)
+            found.append((others, begin, differ[is_wanted(others[differ])], n))
             out = []
-            for ident, digest, text in zip(frame["id"], frame["text_hash"], frame["text"]):
-                words = text.split()
-                hashes, kinds, place = _template(words, known)
-                windows, _ = shingles(hashes, np.array([0, len(hashes)]), n)
-                if looked_for is None:
-                    at = range(len(windows))
-                else:
-                    near = np.minimum(np.searchsorted(looked_for, windows), len(looked_for) - 1)
-                    at = np.flatnonzero(looked_for[near] == windows)
-                for i in at:
-                    details = [words[place[j]].strip(_EDGES).lower() for j in range(i, min(i + n, len(place))) if kinds[j]]
-                    out.append((None if pd.isna(ident) else int(ident), digest, int(windows[i].astype(np.int64)), int(i), details))
-            found = pd.DataFrame(out, columns=["id", "text_hash", "window", "at", "details"])
-            yield found.astype({"id": "Int64"})
+            idents, digests = frame["id"].to_list(), frame["text_hash"].to_list()
+            for windows, begin, chosen, size in found:
+                for w, text in zip(chosen.tolist(), (np.searchsorted(begin, chosen, "right") - 1).tolist()):
+                    at = w - int(begin[text])
+                    first = int(starts[text]) + at
+                    held = [words[i].strip(_EDGES).lower() for i in place[first:min(first + size, int(starts[text + 1]))]]
+                    ident = idents[text]
+                    out.append((None if pd.isna(ident) else int(ident), digests[text], int(windows[w].astype(np.int64)), at, held))
+            yield pd.DataFrame(out, columns=["id", "text_hash", "window", "at", "words"]).astype({"id": "Int64"})
     return run
 
 
@@ -96,7 +124,7 @@ def _texts(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
 
 
-_FOUND = "id long, text_hash long, window long, at int, details array<string>"
+_FOUND = "id long, text_hash long, window long, at int, words array<string>"
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
@@ -105,9 +133,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     """One row per document and benchmark item it gives away: ``id_col``, ``text_hash``, ``item_col``, ``share``.
 
     ``share`` is the part of the item's windows of ``n`` template words found
-    in the document with consistent details, at least ``least_share``.  An
-    item of fewer than ``n`` words is one window, found only in a document
-    that consists of it.  NULL and wordless texts match nothing; rows that
+    in the document with consistent details, at least
+    ``least_share``.  An item
+    of fewer than ``n`` words is one window, found only in a document that
+    consists of it.  NULL and wordless texts match nothing; rows that
     repeat an id and text give one result row.  Benchmarks of any size work:
     their windows are looked up a bounded number at a time.
     """
@@ -115,9 +144,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     checkpoint_dir(spark)
     items = _texts(benchmark, item_col, text_col).distinct().mapInPandas(_windows(n), _FOUND) \
         .select(F.struct("id", "text_hash").alias("item"), "window", F.col("at").alias("item_at"),
-                F.col("details").alias("given")) \
+                F.col("words").alias("given")) \
         .checkpoint()
-    sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("n_windows"))
+    sizes = items.groupBy("item").agg(F.count_distinct("item_at").alias("n_windows"))
     total = items.select("window").distinct().count()
     passes = max(1, -(-total // windows_per_pass))
     texts, hits = _texts(docs, id_col, text_col), None
@@ -130,9 +159,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     aligned = (hits.join(items, "window")
                    .groupBy("id", "text_hash", "item", (F.col("at") - F.col("item_at")).alias("offset"))
                    .agg(F.collect_set("item_at").alias("places"),
-                        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("given", "details")))).alias("pairs")))
-    details = F.size(F.array_distinct(F.transform("pairs", lambda p: p["given"])))
-    return (aligned.where(details == F.size("pairs"))
+                        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("given", "words")))).alias("pairs")))
+    given = F.size(F.array_distinct(F.transform("pairs", lambda p: p["given"])))
+    return (aligned.where(given == F.size("pairs"))
                    .groupBy("id", "text_hash", "item").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
                    .join(sizes, "item")
                    .select(F.col("id").alias(id_col), "text_hash",

@@ -26,6 +26,13 @@ def test_changed_details_are_caught_and_inconsistent_ones_are_not(spark):
     assert _leaks(spark, [(1, ITEM.replace("12 apples again", "31 apples again"))], [(1, ITEM)]) == []
 
 
+def test_names_that_begin_sentences_are_details(spark):
+    item = "Tom has 5 apples. Ann has 7 apples. Bob has 3 apples. How many apples do they have in total?"
+    changed = item.replace("Tom", "Eve").replace("Ann", "Joe").replace("Bob", "Sue")
+    assert _leaks(spark, [(1, changed), (2, f"so {item.lower()}"), (3, f"filler {changed}")], [(1, item)]) \
+        == [(1, 1, 1.0), (2, 1, 1.0), (3, 1, 1.0)]
+
+
 def test_plain_passages_equal_a_direct_count_in_several_passes(spark):
     rng = random.Random(3)
     words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
