@@ -1,10 +1,10 @@
 """Benchmark items found in training documents, also when their details were changed.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders.  Windows of template words are joined on their hash.  Windows
-that lie on one alignment of item and document must also agree on how the
-details were replaced: each detail of the item stands for one and the same
-detail in the document throughout.
+placeholders.  Windows of template words are joined on their hash.  Where item
+and document are aligned, each detail of the item usually stands for one and
+the same detail in the document; windows that replace it otherwise do not
+count, windows repeated word for word always do.
 
 A title-cased word that begins a sentence may be a name or not, so texts have
 two templates: one takes such words as they are, the other as names.
@@ -12,6 +12,7 @@ two templates: one takes such words as they are, the other as names.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -118,6 +119,22 @@ def _windows(n: int, wanted=None):
     return run
 
 
+def agreeing(places, given, found) -> list[int]:
+    """Places of the windows of one alignment that count.
+
+    ``given`` holds the item's words of each window, ``found`` the
+    document's.  A window counts if its words are unchanged, or if each of
+    them is replaced as it mostly is in this alignment.
+    """
+    seen = {(at + i, a, b) for at, one, two in zip(places, given, found) for i, (a, b) in enumerate(zip(one, two))}
+    votes = defaultdict(Counter)
+    for _, a, b in sorted(seen):
+        votes[a][b] += 1
+    usual = {a: max(c, key=c.__getitem__) for a, c in votes.items()}
+    return sorted({int(at) for at, one, two in zip(places, given, found)
+                   if list(one) == list(two) or all(usual[a] == b for a, b in zip(one, two))})
+
+
 def _texts(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Texts with their id and a hash, which tells rows without an id, or with the same one, apart."""
     return rows.where(F.col(text_col).isNotNull()) \
@@ -133,7 +150,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     """One row per document and benchmark item it gives away: ``id_col``, ``text_hash``, ``item_col``, ``share``.
 
     ``share`` is the part of the item's windows of ``n`` template words found
-    in the document with consistent details, at least
+    in the document, unchanged or with consistent details, at least
     ``least_share``.  An item
     of fewer than ``n`` words is one window, found only in a document that
     consists of it.  NULL and wordless texts match nothing; rows that
@@ -156,12 +173,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
         found = texts.mapInPandas(_windows(n, spark.sparkContext.broadcast(wanted)), _FOUND)
         hits = found if hits is None else hits.unionByName(found)
 
+    @F.pandas_udf("array<int>")
+    def counted(places: pd.Series, given: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([agreeing(*one) for one in zip(places, given, found)], dtype=object)
+
     aligned = (hits.join(items, "window")
                    .groupBy("id", "text_hash", "item", (F.col("at") - F.col("item_at")).alias("offset"))
-                   .agg(F.collect_set("item_at").alias("places"),
-                        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("given", "words")))).alias("pairs")))
-    given = F.size(F.array_distinct(F.transform("pairs", lambda p: p["given"])))
-    return (aligned.where(given == F.size("pairs"))
+                   .agg(F.collect_set(F.struct("item_at", "given", "words")).alias("met")))
+    return (aligned.select("id", "text_hash", "item", counted("met.item_at", "met.given", "met.words").alias("places"))
                    .groupBy("id", "text_hash", "item").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
                    .join(sizes, "item")
                    .select(F.col("id").alias(id_col), "text_hash",

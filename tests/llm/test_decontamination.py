@@ -23,7 +23,16 @@ def test_changed_details_are_caught_and_inconsistent_ones_are_not(spark):
              (8, " ".join(ITEM.split()[:9])), (9, f"{changed}. {ITEM}")]
     got = _leaks(spark, texts, [(1, ITEM), (2, None), (3, ""), (4, "12 apples")])
     assert got == [(-1, 1, 1.0), (1, 1, 1.0), (2, 1, 1.0), (6, 4, 1.0), (7, 1, 1.0), (9, 1, 1.0)]
-    assert _leaks(spark, [(1, ITEM.replace("12 apples again", "31 apples again"))], [(1, ITEM)]) == []
+    assert _leaks(spark, [(1, ITEM.replace("12 apples again", "31 apples again"))], [(1, ITEM)]) == [(1, 1, 0.85)]
+    counted = lambda numbers: " ".join(f"{n} {c}apples {c}pears {c}figs {c}nuts" for n, c in zip(numbers, "abcdefgh"))
+    assert _leaks(spark, [(1, counted(range(20, 28)))], [(1, counted([5] * 8))]) == []
+
+
+def test_one_number_in_two_roles(spark):
+    item = ("On the first morning of the market 5 apples and 5 pears lie in the basket of the old farmer who wants to know "
+            "how many pieces of fruit there are to sell before the evening comes")
+    changed = item.replace("5 apples", "3 apples").replace("5 pears", "8 pears")
+    assert [r[:2] for r in _leaks(spark, [(1, changed)], [(1, item)])] == [(1, 1)]
 
 
 def test_names_that_begin_sentences_are_details(spark):
