@@ -28,6 +28,8 @@ WINDOW_WORDS = 8
 LEAST_SHARE = 0.5
 #: Benchmark windows looked up in one pass over the documents: 8 bytes each, broadcast.
 WINDOWS_PER_PASS = 4_000_000
+#: Items of fewer words than this are found only where they stand as sentences of their own.
+PHRASE_WORDS = 4
 CHARS_AT_ONCE = 2_000_000
 
 UNITS = frozenset("""
@@ -82,8 +84,13 @@ def _pieces(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
     yield from (part for _, part in frame.groupby(frame["text"].str.len().cumsum() // CHARS_AT_ONCE, sort=False))
 
 
-def _windows(n: int, wanted=None):
-    """Windows of each text with their place and words; all of them, or those ``wanted`` lists."""
+def _windows(n: int, wanted=None, short: tuple[int, ...] = ()):
+    """Windows of each text with their place and words; all of them, or those ``wanted`` lists.
+
+    Texts of fewer than ``n`` words have one more window, of their words
+    unchanged; with ``wanted``, such windows of the lengths in ``short`` are
+    looked up everywhere.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Remembered(_facts)
         looked_for = wanted.value if wanted is not None else None
@@ -100,12 +107,26 @@ def _windows(n: int, wanted=None):
             place = np.flatnonzero(facts)
             facts = facts[place]
             starts = np.searchsorted(place, np.cumsum([0, *map(len, split)]))
+            lengths = np.diff(starts)
+            ends = facts & np.uint64(8) > 0
             written, named = _templates(facts, starts)
             windows, begin = shingles(written, starts, n)
             others, _ = shingles(named, starts, n)
             found = [(windows, begin, np.flatnonzero(is_wanted(windows)), n)]
             differ = np.flatnonzero(others != windows)
             found.append((others, begin, differ[is_wanted(others[differ])], n))
+            for size in short if looked_for is not None else range(1, n):
+                # Windows of unchanged words; of the items, only those that are one such window.
+                fits = lengths >= size if looked_for is not None else lengths == size
+                if fits.any():
+                    windows, begin = shingles(facts >> np.uint64(6), starts, size)
+                    at = np.flatnonzero(np.repeat(fits, np.diff(begin)) & is_wanted(windows))
+                    if looked_for is not None and size < PHRASE_WORDS:
+                        owner = np.searchsorted(begin, at, "right") - 1
+                        first = at - begin[owner] + starts[owner]
+                        last = first + size
+                        at = at[((first == starts[owner]) | ends[first - 1]) & ((last == starts[owner + 1]) | ends[last - 1])]
+                    found.append((windows, begin, at, size))
             out = []
             idents, digests = frame["id"].to_list(), frame["text_hash"].to_list()
             for windows, begin, chosen, size in found:
@@ -151,9 +172,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
 
     ``share`` is the part of the item's windows of ``n`` template words found
     in the document, unchanged or with consistent details, at least
-    ``least_share``.  An item
-    of fewer than ``n`` words is one window, found only in a document that
-    consists of it.  NULL and wordless texts match nothing; rows that
+    ``least_share``.  An item of fewer than ``n`` words is one window: found
+    with its words unchanged anywhere in a document (one of fewer than
+    ``PHRASE_WORDS`` words only as a sentence of its own), with other details
+    only in a document that consists of it.  NULL and wordless texts match nothing; rows that
     repeat an id and text give one result row.  Benchmarks of any size work:
     their windows are looked up a bounded number at a time.
     """
@@ -164,13 +186,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
                 F.col("words").alias("given")) \
         .checkpoint()
     sizes = items.groupBy("item").agg(F.count_distinct("item_at").alias("n_windows"))
+    short = tuple(sorted(r[0] for r in items.select(F.size("given")).where(F.size("given") < n).distinct().collect()))
     total = items.select("window").distinct().count()
     passes = max(1, -(-total // windows_per_pass))
     texts, hits = _texts(docs, id_col, text_col), None
     for part in range(passes):
         chosen = items.where(F.pmod("window", F.lit(passes)) == part).select("window").distinct().toPandas()["window"]
         wanted = np.sort(chosen.to_numpy(np.int64).view(np.uint64)) if len(chosen) else np.zeros(1, np.uint64)
-        found = texts.mapInPandas(_windows(n, spark.sparkContext.broadcast(wanted)), _FOUND)
+        found = texts.mapInPandas(_windows(n, spark.sparkContext.broadcast(wanted), short), _FOUND)
         hits = found if hits is None else hits.unionByName(found)
 
     @F.pandas_udf("array<int>")

@@ -42,6 +42,15 @@ def test_names_that_begin_sentences_are_details(spark):
         == [(1, 1, 1.0), (2, 1, 1.0), (3, 1, 1.0)]
 
 
+def test_short_items_inside_longer_documents(spark):
+    items = [(1, "What is the capital of France?"), (2, "Which river flows through the old town?"),
+             (3, "Name colours."), (4, "Which river flows through the very old town?")]
+    texts = [(1, "some words before What is the capital of France? and after"), (2, "some words what is the capital of Spain? and after"),
+             (3, "filler one. Name colours. Filler two"), (4, "they name colours often"),
+             (5, "filler Which river flows through the very old town? filler")]
+    assert _leaks(spark, texts, items) == [(1, 1, 1.0), (3, 3, 1.0), (5, 4, 1.0)]
+
+
 def test_plain_passages_equal_a_direct_count_in_several_passes(spark):
     rng = random.Random(3)
     words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
