@@ -36,8 +36,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every class of near copies."""
-    return similar_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(docs.columns)
+    """One document of every class of near copies, with the smallest id if any has one.
+
+    Ids may repeat or be missing, so rows are told apart by their place in
+    the files that ``docs`` is read from.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("_metadata.file_path").alias("file"),
+                   F.col("_metadata.row_index").alias("at"))
+    return similar_documents(docs.select("*", row.alias("_row")), id_col="_row") \
+        .where(F.col("_row") == F.col("class_id")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert got[9]["n_tokens"] < got[8]["n_tokens"] / 2
 
 
+def test_one_near_copy_stays_when_ids_repeat_or_are_missing(spark, tmp_path):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join("".join(rng.choices("aeinrst", k=6)) for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a + " more"), (None, b), (None, b), (None, b + " more"), (None, c), (2, c), (1, d), (3, None), (3, None), (4, " ")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    got = [(r["doc_id"], (r["text"] or "").removesuffix(" more")) for r in
+           corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (None, b), (2, c), (1, d), (3, ""), (3, ""), (4, " ")], key=str)
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long") \
         .write.parquet(f"{tmp_path}/documents.parquet")
