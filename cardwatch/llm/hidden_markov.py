@@ -30,8 +30,8 @@ STATES = 8
 TABLE_WORDS = 200_000
 OWN_SYMBOLS = 16_384
 ENDINGS = 1024
-#: Share of the training documents, by hash of the id, that each round of Baum-Welch reads; the last reads all.
-ROUNDS = (1 / 32, 1 / 32, 1 / 32, 1 / 16, 1 / 16, 1 / 8, 1)
+#: Rounds of Baum-Welch, each over all training documents.
+ROUNDS = 7
 TOKENS_AT_ONCE = 400_000
 END = " "
 
@@ -176,8 +176,8 @@ def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from (part for _, part in frame.groupby(piece, sort=False))
 
 
-def learn(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds=ROUNDS) -> tuple:
-    """What scoring needs, from the training texts (``id``, ``text``) and their word counts.
+def learn(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> tuple:
+    """What scoring needs, from the training texts (``text``) and their word counts.
 
     The word table, the model, the number of tokens, of distinct tokens,
     and the weight by which words that share a symbol divide it.
@@ -215,7 +215,7 @@ def learn(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds=ROUN
                                  np.eye(states) * 40 + 1, np.ones((1, states))])
     model = Model.of(counts_now, usual)
     shared_table = spark.sparkContext.broadcast(table)
-    for part in rounds:
+    for _ in range(rounds):
         shared_model = spark.sparkContext.broadcast(model)
 
         def expect(frames: Iterator[pd.DataFrame], shared_model=shared_model) -> Iterator[pd.DataFrame]:
@@ -228,8 +228,7 @@ def learn(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds=ROUN
                 at = np.flatnonzero(found.sum(1) > 0)
                 yield pd.DataFrame({"at": at, **{f"s{k}": found[at, k] for k in range(states)}})
 
-        chosen = texts if part >= 1 else texts.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(part * (1 << 20)))
-        sums = chosen.select("text").mapInPandas(expect, "at int, " + ", ".join(f"s{k} double" for k in range(states))) \
+        sums = texts.select("text").mapInPandas(expect, "at int, " + ", ".join(f"s{k} double" for k in range(states))) \
             .groupBy("at").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(states)]).toPandas()
         if len(sums):
             counts_now = np.zeros_like(counts_now)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 
-from cardwatch.llm.hidden_markov import Model, held_out_likelihood
+from cardwatch.llm.hidden_markov import ENDINGS, OWN_SYMBOLS, ROUNDS, Model, count_words, held_out_likelihood, learn
 
 
 def _model(rng, states=3, symbols=4):
@@ -42,6 +42,21 @@ def test_forward_and_expected_counts_equal_all_paths():
     assert np.allclose(model.expected(symbols, starts), counts)
 
 
+def test_every_round_learns_from_all_texts(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(rng.choices([f"{'ab'[i % 2]}word{k}" for k in range(9)], k=12))) for i in range(60)]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    counts = count_words(texts)
+    table, model, *_ = learn(texts, counts, rounds=ROUNDS - 2)
+    usual = np.zeros(OWN_SYMBOLS + ENDINGS)
+    usual[:len(table.place)], usual[OWN_SYMBOLS:] = table.count[:-1], 1e-3
+    usual /= usual.sum()
+    _, symbols, starts, _ = table.look_up([t for _, t in rows])
+    want = Model.of(model.expected(symbols, starts), usual)
+    got = learn(texts, counts, rounds=ROUNDS - 1)[1]
+    assert np.allclose(got.move, want.move) and np.allclose(got.emit, want.emit) and np.allclose(got.first, want.first)
+
+
 def test_base_scores_are_exact_and_states_help(spark):
     rng = random.Random(2)
     topics = [[f"{t}word{i}" for i in range(40)] for t in "abcd"]
