@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.llm.byte_bpe import encode_and_decode, with_digests
 from cardwatch.llm.decontamination import find_leaks
@@ -10,6 +11,7 @@ from cardwatch.llm.hidden_markov import held_out_likelihood
 from cardwatch.llm.language_id import held_out_languages
 from cardwatch.llm.line_dedup import remove_repeated_passages
 from cardwatch.llm.ngram_join import similar_documents
+from cardwatch.llm.packing import pack_documents
 from cardwatch.llm.pseudonyms import pseudonymise
 from cardwatch.llm.secret_scan import scan_secrets, summarise_secrets
 from cardwatch.llm.toxicity import held_out_toxicity
@@ -72,3 +74,9 @@ def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
 def vector_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Near copies among the embeddings of each label."""
     return link_vectors(_table(spark, root, "embeddings"))
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every piece of every document in the training sequences it was packed into, its ids as a checksum."""
+    pieces = pack_documents(_table(spark, root, "documents").select("doc_id", "text"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
