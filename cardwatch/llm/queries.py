@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.byte_bpe import encode_and_decode, with_digests
 from cardwatch.llm.decontamination import find_leaks
+from cardwatch.llm.filter_audit import count_failures, filter_interactions
 from cardwatch.llm.hidden_markov import held_out_likelihood
 from cardwatch.llm.language_id import held_out_languages
 from cardwatch.llm.line_dedup import remove_repeated_passages
@@ -16,6 +19,8 @@ from cardwatch.llm.pseudonyms import pseudonymise
 from cardwatch.llm.secret_scan import scan_secrets, summarise_secrets
 from cardwatch.llm.toxicity import held_out_toxicity
 from cardwatch.llm.vector_links import link_vectors
+from cardwatch.session import checkpoint_dir
+from cardwatch.streaming.feed import stream_location
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,3 +85,12 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document in the training sequences it was packed into, its ids as a checksum."""
     pieces = pack_documents(_table(spark, root, "documents").select("doc_id", "text"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def filter_report(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove per language, in every order; each batch gives every core one file."""
+    source = f"{root}/documents.parquet"
+    docs = spark.readStream.schema(spark.read.parquet(source).schema) \
+        .option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism).parquet(stream_location(spark, source))
+    folder = f"{checkpoint_dir(spark)}/filters-{uuid.uuid4().hex}"
+    return filter_interactions(count_failures(docs, _table(spark, root, "labels"), folder))
