@@ -110,13 +110,23 @@ def norm_state(c: Column | str) -> Column:
     return F.upper(F.trim(col))
 
 
+#: White space of Unicode, as a set of characters to trim.
+WHITE_SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+
+
+def trim_space(c: Column | str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
+
+
 def fold_merchant(c: Column | str) -> Column:
     """Merchant name trimmed and case-folded; NULL when empty.
 
     Upper case first: it writes out letters whose capitals take two, such as
     a sharp s, so that both spellings meet.  The trim stands between the two
     because the optimizer drops an upper case directly inside a lower case.
+    The dotless i is set aside, since its capital is that of the dotted one.
     """
     col = F.col(c) if isinstance(c, str) else c
-    folded = F.lower(F.trim(F.upper(col)))
+    folded = F.lower(trim_space(F.upper(F.replace(col, F.lit("\u0131"), F.lit("\ue000")))))
     return F.when(folded == "", F.lit(None)).otherwise(folded)

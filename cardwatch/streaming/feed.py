@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardwatch.session import file_system, join_path, path_exists
 from cardwatch.sources.schemas import CARD_TXN
@@ -39,9 +40,9 @@ def stream_location(spark: SparkSession, source: str) -> str:
     return source
 
 
-def read_feed(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The raw feed as a stream, one file per micro-batch by default."""
-    return (spark.readStream.schema(CARD_TXN)
+def read_feed(spark: SparkSession, source: str, files_per_trigger: int = 1, schema: StructType = CARD_TXN) -> DataFrame:
+    """The raw feed, or another table, as a stream, one file per micro-batch by default."""
+    return (spark.readStream.schema(schema)
                  .option("maxFilesPerTrigger", files_per_trigger)
                  .parquet(stream_location(spark, source)))
 
