@@ -17,11 +17,12 @@ from collections.abc import Iterator
 from itertools import permutations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cardwatch.session import path_exists
+from cardwatch.sources.sinks import is_complete, write_table
 from cardwatch.streaming.feed import start_with_state_partitions
 
 FILTERS = "ABCDE"
@@ -29,8 +30,9 @@ COPY = "E"
 SPACE = r"[\x20\x09-\x0D]+"
 NO_ID = 2**63 - 1
 COUNTED = "part string, fails string, good boolean, toxic boolean, n long"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROW = ["digest", "id", "beaten", "part", "fails", "good", "toxic", "n"]
+#: Texts of one bucket, about; their state is read and written together.
+BUCKET_TEXTS = 100
 
 
 def own_failures(text: Column) -> Column:
@@ -52,31 +54,41 @@ def _only_first_by_id(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         least = frame.groupby("digest")["id"].transform("min")
         frame["beaten"], frame["id"] = frame["id"] != least, least
-        yield frame.groupby(["digest", "id", "beaten", "part", "fails", "good", "toxic"], sort=False)["n"].sum().reset_index()
+        yield frame.groupby(["bucket", *ROW[:-1]], sort=False)["n"].sum().reset_index()
 
 
-def _count_text(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of the counters from new rows of one text; the state holds the original's id and counts."""
-    least, originals = (state.get[0], json.loads(state.get[1])) if state.exists else (None, [])
-    changes = []
+def _count_texts(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Changes of the counters from new rows; the state holds the original of every text of one bucket.
+
+    Texts share a bucket because a call costs far more than a row; each has
+    its own entry: the smallest id and the counts of the rows with that id.
+    """
+    texts, changes = json.loads(state.get[0]) if state.exists else {}, []
     for frame in frames:
-        for ident, beaten, *counted in zip(*[frame[c].tolist() for c in ("id", "beaten", "part", "fails", "good", "toxic", "n")]):
+        for digest, ident, beaten, *counted in zip(*[frame[c].tolist() for c in ROW]):
             part, fails, good, toxic, n = counted
-            copy = [part, fails + COPY, good, toxic, n]
+            least, originals = texts.get(digest, (None, []))
             if beaten or (least is not None and ident > least):
-                changes.append(copy)
+                changes.append([part, fails + COPY, good, toxic, n])
                 continue
             if least is None or ident < least:
                 for p, f, g, t, m in originals:
                     changes += [[p, f, g, t, -m], [p, f + COPY, g, t, m]]
-                least, originals = ident, []
-            originals.append(counted)
+                originals = []
+            texts[digest] = (ident, [*originals, counted])
             changes.append(counted)
-    state.update((least, json.dumps(originals)))
-    yield pd.DataFrame(changes, columns=["part", "fails", "good", "toxic", "n"])
+    state.update((json.dumps(texts),))
+    yield pd.DataFrame(changes, columns=ROW[3:]).groupby(ROW[3:-1], sort=False)["n"].sum().reset_index()
+
 
+def _buckets(spark: SparkSession, path: str, expected: int) -> int:
+    """Number of buckets of a folder's state, fixed by its first run."""
+    if not is_complete(spark, path):
+        write_table(spark.createDataFrame([(expected // BUCKET_TEXTS + 1,)], "buckets long"), path)
+    return spark.read.parquet(path).first()["buckets"]
 
-def count_failures(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+
+def count_failures(docs: DataFrame, labels: DataFrame, folder: str, expected: int) -> DataFrame:
     """Documents by ``part`` (language), failed filters and labels, after all files of the stream ``docs``.
 
     The run goes on from where the last one in ``folder`` stopped, so it may
@@ -84,30 +96,31 @@ def count_failures(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame
     those of an attempt that failed.  NULL texts count as empty, NULL
     languages as the empty name; rows without an id come after all others,
     and rows that share the smallest id of a text are no copies.
+
+    ``expected`` is the number of documents to come, roughly; it sets how
+    finely the state is split and counts only in a folder's first run.  The
+    state lies where ``spark.sql.streaming.stateStore.providerClass`` says;
+    choose RocksDB for corpora whose texts outnumber what memory holds.
     """
     spark = docs.sparkSession
     known = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     text = F.coalesce(F.col("text"), F.lit(""))
-    judged = docs.select(F.col("doc_id").cast("long").alias("_doc"), F.sha2(text, 256).alias("digest"), F.coalesce("lang", F.lit("")).alias("part"),
+    judged = docs.select(F.col("doc_id").cast("long").alias("_doc"), F.left(F.sha2(text, 256), F.lit(32)).alias("digest"), F.coalesce("lang", F.lit("")).alias("part"),
                          own_failures(text).alias("fails"))
+    buckets = _buckets(spark, f"{folder}/buckets", expected)
     rows = judged.join(known, F.col("_doc") == F.col("_id"), "left").select(
-        "digest", F.coalesce("_doc", F.lit(NO_ID)).alias("id"), "part", "fails",
+        F.pmod(F.xxhash64("digest"), F.lit(buckets)).alias("bucket"), "digest", F.coalesce("_doc", F.lit(NO_ID)).alias("id"), "part", "fails",
         F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic"), F.lit(1).cast("long").alias("n"))
-    changes = (rows.mapInPandas(_only_first_by_id, f"digest string, id long, beaten boolean, {COUNTED}").groupBy("digest")
-                   .applyInPandasWithState(_count_text, COUNTED, "id long, originals string", "append", GroupStateTimeout.NoTimeout))
+    changes = (rows.mapInPandas(_only_first_by_id, f"bucket long, digest string, id long, beaten boolean, {COUNTED}").groupBy("bucket")
+                   .applyInPandasWithState(_count_texts, COUNTED, "texts string", "append", GroupStateTimeout.NoTimeout))
 
     def keep(batch: DataFrame, number: int) -> None:
         batch.groupBy("part", "fails", "good", "toxic").agg(F.sum("n").alias("n")) \
             .coalesce(1).write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
 
     writer = changes.writeStream.foreachBatch(keep).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
-    try:
-        start_with_state_partitions(writer, spark).awaitTermination()
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    start_with_state_partitions(writer, spark).awaitTermination()
     changed = spark.createDataFrame([], COUNTED)
     if path_exists(spark, f"{folder}/changes"):
         changed = spark.read.schema(COUNTED).parquet(f"{folder}/changes")

@@ -90,7 +90,8 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 def filter_report(spark: SparkSession, root: str) -> DataFrame:
     """What five document filters remove per language, in every order; each batch gives every core one file."""
     source = f"{root}/documents.parquet"
-    docs = spark.readStream.schema(spark.read.parquet(source).schema) \
+    given = spark.read.parquet(source)
+    docs = spark.readStream.schema(given.schema) \
         .option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism).parquet(stream_location(spark, source))
     folder = f"{checkpoint_dir(spark)}/filters-{uuid.uuid4().hex}"
-    return filter_interactions(count_failures(docs, _table(spark, root, "labels"), folder))
+    return filter_interactions(count_failures(docs, _table(spark, root, "labels"), folder, given.count()))

@@ -56,7 +56,7 @@ def test_every_order_and_later_files(spark, workdir):
 
     def report():
         docs = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-        got = filter_interactions(count_failures(docs, given, f"{workdir}/run")).collect()
+        got = filter_interactions(count_failures(docs, given, f"{workdir}/run", 1000)).collect()
         return {(r["part"], r["filter_order"], r["step"]): [r[c] for c in COLUMNS] for r in got}
 
     for part in parts[:3]:
@@ -70,4 +70,4 @@ def test_no_documents(spark, workdir):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{workdir}/documents")
     docs = spark.readStream.schema(SCHEMA).parquet(f"{workdir}/documents")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert filter_interactions(count_failures(docs, labels, f"{workdir}/run")).collect() == []
+    assert filter_interactions(count_failures(docs, labels, f"{workdir}/run", 1000)).collect() == []
