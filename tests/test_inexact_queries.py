@@ -305,3 +305,15 @@ def test_monthly_snapshot_matches_prefix_scores(spark, data_root):
     for cc, r in by_month[later].items():
         prev = by_month[before].get(cc)
         assert r["previous_label"] == (prev["risk_label"] if prev else None)
+
+
+def test_no_segment_is_empty_with_five_different_cards(spark):
+    from cardwatch.operators.models import card_segments
+    kinds = [(1.0, 1.0, 1, 1), (1.0, 1.0, 1, 2), (1.0, 1.1, 1, 1), (1.1, 1.0, 1, 1), (900.0, 50.0, 14, 30)]
+    rows = [(i, *kinds[4 if i >= 80 else i % 3 if i >= 4 else i]) for i in range(100)]
+    base = spark.createDataFrame(rows, "cc_num long, avg_transaction_amount double, avg_daily_transaction_count double, "
+                                       "count_distinct_categories long, count_distinct_states long")
+    found = {}
+    for r in card_segments(base).collect():
+        found.setdefault(r["segment"], set()).add(rows[r["cc_num"]][1:])
+    assert sorted(found) == list(range(5)) and all(len(kind) == 1 for kind in found.values())
