@@ -92,17 +92,24 @@ def fit(index: np.ndarray, starts: np.ndarray, label: np.ndarray, factors: int =
 
 
 def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> FactorizationMachine:
-    """Fit on at most about ``training_rows`` labelled documents, half of them toxic where there are enough."""
+    """Fit on at most about ``training_rows`` labelled documents, half of them toxic where there are enough.
+
+    They are chosen by their ids, so only the texts of the chosen move.
+    """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = docs.select("doc_id", "text").join(known, "doc_id")
-    sample = bounded_sample(rows.select("doc_id", "toxic", terms(F.col("text")).alias("terms")), "toxic", ["terms"], training_rows)
+    chosen = bounded_sample(docs.select("doc_id").distinct().join(known, "doc_id"), "toxic", ["doc_id"], training_rows)
+    given = chosen.attrs["counts"] if len(chosen) else {}
+    sample = chosen
+    if len(chosen):
+        ids = docs.sparkSession.createDataFrame([(int(i),) for i in chosen["doc_id"]], "doc_id long")
+        texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
+        sample = chosen.merge(texts.select("doc_id", terms(F.col("text")).alias("terms")).toPandas(), on="doc_id")
     if sample.empty:
         return FactorizationMachine(0.0, np.zeros(BUCKETS, np.float32), np.zeros((BUCKETS, FACTORS), np.float32))
     starts = np.concatenate([[0], np.cumsum(sample["terms"].map(len))]).astype(np.int64)
     label = sample["toxic"].to_numpy(float)
     model = fit(np.concatenate(sample["terms"].to_list()).astype(np.int64), starts, label)
     # The sample favours the rarer label; put the odds of the labelled corpus back.
-    given = sample.attrs["counts"]
     shift = np.log(given.get(1, 0) + 1) - np.log(given.get(0, 0) + 1) - np.log((label.sum() + 1) / ((1 - label).sum() + 1))
     return replace(model, bias=float(model.bias + shift))
 
