@@ -20,16 +20,24 @@ from cardwatch.session import checkpoint_dir
 LEAST_WORDS = 50
 
 
+def _words(line: Column) -> Column:
+    """Number of words between white space; where single spaces part them, those are counted, which is faster."""
+    core = F.btrim(line, F.lit(" \t\r\f\v"))
+    spaces = F.length(core) - F.length(F.replace(core, F.lit(" "), F.lit("")))
+    uneven = F.contains(core, F.lit("  "))
+    for other in "\t\r\f\v":
+        uneven = uneven | F.contains(core, F.lit(other))
+    return F.when(core == "", 0).when(uneven, F.size(F.split(core, r"[ \t\r\f\x0B]+"))).otherwise(spaces + 1)
+
+
 def _line_windows(text: Column, least_words: int) -> Column:
     """Rolling hashes over each line and its successor, and of single lines long enough for a passage.
 
-    Blank lines are skipped; words are counted by the spaces between them; ``at`` is a line's number, ``next`` that of the
+    Blank lines are skipped; ``at`` is a line's number, ``next`` that of the
     line the window ends with.
     """
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
-        i.alias("at"), F.xxhash64(line).alias("hash"),
-        F.when(F.btrim(line, F.lit(" \t\r\f\v")) == "", 0)
-        .otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words")))
+        i.alias("at"), F.xxhash64(line).alias("hash"), _words(line).alias("words")))
     lines = F.filter(lines, lambda x: x["words"] > 0)
     pairs = F.zip_with(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))),
                        F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))),

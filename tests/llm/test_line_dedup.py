@@ -35,7 +35,8 @@ def _direct(rows, least):
 
 def test_equals_the_direct_version(spark):
     rng = random.Random(8)
-    pool = [" ".join(f"w{rng.randrange(90)}" for _ in range(rng.choice([1, 3, 8, 25]))) for _ in range(60)]
+    pool = [rng.choice(["", "    ", "\t"]) + rng.choice([" ", "  ", " \t"]).join(f"w{rng.randrange(90)}" for _ in range(rng.choice([1, 3, 8, 25])))
+            for _ in range(60)]
     passages = [rng.sample(pool, rng.randrange(2, 6)) for _ in range(6)]
     rows = []
     for i in range(80):
@@ -62,5 +63,11 @@ def test_equals_the_direct_version(spark):
     assert left == {x for _, t in rows for x in (t or "").split("\n") if x.split()}
 
 
+def test_indented_lines_are_no_long_passage(spark):
+    code = " " * 40 + "return x\n" + " " * 40 + "pass now"
+    docs = spark.createDataFrame([(i, f"own {i}\n{code}\nend {i}") for i in range(3)], "doc_id long, text string")
+    assert {r["lines_removed"] for r in remove_repeated_passages(docs).collect()} == {0}
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
