@@ -69,14 +69,27 @@ def _facts(word: str) -> int:
     return xxhash.xxh3_64_intdigest(low) >> 6 << 6 | 32 | (low in FUNCTION_WORDS) << 4 | stop << 3 | title << 2 | kind
 
 
-def _templates(facts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both template hashes of every word: names only within sentences, and wherever a title-cased word can be one."""
+def _templates(facts: np.ndarray, starts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both template hashes of every word: names only within sentences, and wherever a title-cased word can be one.
+
+    In runs that leave a window of ``n`` words less than two plain ones, such
+    as series of numbers, details stay as they are: placeholders alone say
+    nothing about where a text comes from.
+    """
     low = (facts & np.uint64(31)).astype(np.uint8)
     title, opens = low & 4 > 0, np.ones(len(low) + 1, bool)
     opens[1:] = low & 8 > 0
     opens[starts] = True
-    kinds = (np.where(title & names, _NAME, low & 3) for names in (~opens[:-1], low & 16 == 0))
-    return tuple(np.where(kind == _PLAIN, facts >> np.uint64(6), _PLACEHOLDERS[kind]) for kind in kinds)
+    begins = np.zeros(len(low) + 1, bool)
+    begins[starts] = True
+
+    def template(kind: np.ndarray) -> np.ndarray:
+        detail = kind != _PLAIN
+        run = np.cumsum(~detail | begins[:-1])
+        replaced = detail & (np.bincount(run, detail)[run] < n - 1) if len(run) else detail
+        return np.where(replaced, _PLACEHOLDERS[kind], facts >> np.uint64(6))
+
+    return tuple(template(np.where(title & names, _NAME, low & 3)) for names in (~opens[:-1], low & 16 == 0))
 
 
 def _pieces(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -109,7 +122,7 @@ def _windows(n: int, wanted=None, short: tuple[int, ...] = ()):
             starts = np.searchsorted(place, np.cumsum([0, *map(len, split)]))
             lengths = np.diff(starts)
             ends = facts & np.uint64(8) > 0
-            written, named = _templates(facts, starts)
+            written, named = _templates(facts, starts, n)
             windows, begin = shingles(written, starts, n)
             others, _ = shingles(named, starts, n)
             found = [(windows, begin, np.flatnonzero(is_wanted(windows)), n)]

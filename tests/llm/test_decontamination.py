@@ -72,3 +72,9 @@ def test_plain_passages_equal_a_direct_count_in_several_passes(spark):
 
 def test_empty_tables(spark):
     assert _leaks(spark, [], [(1, ITEM)]) == [] and _leaks(spark, [(1, ITEM)], []) == []
+
+
+def test_numbers_alone_are_no_evidence(spark):
+    series = "Continue the series " + " ".join(str(3 * i) for i in range(1, 13))
+    table = "Rainfall by month " + " ".join(str(7 * i + 1) for i in range(60)) + " end"
+    assert _leaks(spark, [(1, table), (2, f"See: {series} and so on")], [(1, series)]) == [(2, 1, 1.0)]
