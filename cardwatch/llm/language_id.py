@@ -10,7 +10,6 @@ well flags the text as ambiguous.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,6 @@ UNDETERMINED = "und"
 BUCKETS = 4096
 TRAINING_ROWS = 4000
 AMBIGUOUS_BELOW = 0.75
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def codewords(n: int, seed: int = 11) -> np.ndarray:
@@ -123,7 +121,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
     def identify(texts: pd.Series) -> pd.DataFrame:
         known = shared.value
         out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "ambiguous": False}, index=texts.index)
-        at = [i for i, t in enumerate(texts) if known is not None and t is not None and _LETTER.search(t)]
+        at = [i for i, t in enumerate(texts) if known is not None and t is not None and any(map(str.isalpha, t))]
         for begin in range(0, len(at), 500):
             part = at[begin:begin + 500]
             best, likely = known.predict([texts.iloc[i] for i in part])

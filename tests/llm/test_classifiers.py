@@ -18,7 +18,7 @@ def _text(rng, lang, words=30):
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     rows = [(i, _text(rng, lang), lang) for i, lang in enumerate(rng.choice(list(SYLLABLES)) for _ in range(400))]
-    rows += [(1000, None, "aa"), (1001, "", "aa"), (1002, "123 !? 456", "aa"), (1003, _text(rng, "aa"), None),
+    rows += [(1000, None, "aa"), (1001, "", "aa"), (1002, "123 !? 456 ½ ² Ⅷ ①", "aa"), (1003, _text(rng, "aa"), None),
              (1003, _text(rng, "aa"), None), (None, _text(rng, "ff", 5000), None)]
     docs = spark.createDataFrame([(*r, 1.5) for r in rows], "doc_id long, text string, lang string, score double")
     got = held_out_languages(docs).collect()
