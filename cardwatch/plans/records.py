@@ -8,11 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import baseline, extract, fraud_rings, investigation, merchant_directory, reports, rules, scoring, versions
+from cardwatch.operators import accounting, baseline, chargebacks, extract, fraud_rings, investigation, merchant_directory, reports, rules, scoring, versions
 from cardwatch.plans.pipeline import VIEW_NAMES
 from cardwatch.plans.storage import job_root, read_current, write_next_version
 from cardwatch.session import join_path, output_dir, use_utc
-from cardwatch.sources import tables
+from cardwatch.sources import ingest, tables
 from cardwatch.sources.sinks import is_complete, union_all, write_table
 
 
@@ -113,3 +113,36 @@ def investigation_timeline(spark: SparkSession, root: str) -> DataFrame:
     flagged = write_table(rules.flag_transactions(tables.load_transactions(spark, root)), join_path(folder, "flagged_transactions"))
     queue = reports.high_risk_customers(scoring.customer_risk_scores(flagged), flagged)
     return investigation.investigation_timeline(queue, flagged, tables.load_chargebacks(spark, root))
+
+
+def reconcile_loaded_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feed and account for every received row and its amount in the written tables."""
+    use_utc(spark)
+    tx, categories = tables.load_transactions(spark, root), tables.load_spend_categories(spark, root)
+    folder = job_root(spark, root, "reconciliation")
+    loaded = write_table(ingest.clean_transactions(tx, categories), join_path(folder, "transactions"))
+    quarantined = write_table(ingest.quarantine(tx, categories), join_path(folder, "quarantine"))
+    return accounting.reconcile_load(tx, categories, loaded, quarantined)
+
+
+def monthly_fraud_losses(spark: SparkSession, root: str) -> DataFrame:
+    """What fraud cost each month, and how much of it was alerted on, missed and confirmed."""
+    use_utc(spark)
+    clean = ingest.clean_transactions(tables.load_transactions(spark, root), tables.load_spend_categories(spark, root))
+    clean = write_table(clean, join_path(job_root(spark, root, "losses"), "transactions"))
+    return accounting.monthly_fraud_losses(rules.flag_transactions(clean), tables.load_chargebacks(spark, root))
+
+
+def rescore_after_chargebacks(spark: SparkSession, root: str) -> DataFrame:
+    """Risk scores and the investigation queue after the bank's confirmations; both are written.
+
+    No rule reads the label, so the flagged rows are stored once and only
+    their labels change.
+    """
+    use_utc(spark)
+    folder = job_root(spark, root, "rescoring")
+    flagged = write_table(rules.flag_transactions(tables.load_transactions(spark, root)), join_path(folder, "flagged_transactions"))
+    relabelled = chargebacks.relabel_transactions(flagged, tables.load_chargebacks(spark, root))
+    after = write_table(scoring.customer_risk_scores(relabelled), join_path(folder, "customer_risk_scores"))
+    write_table(reports.high_risk_customers(after, relabelled), join_path(folder, "high_risk_customers"))
+    return accounting.score_changes(scoring.customer_risk_scores(flagged), after)
