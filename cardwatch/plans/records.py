@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import accounting, baseline, chargebacks, extract, fraud_rings, investigation, merchant_directory, reports, rules, scoring, versions
+from cardwatch.operators import accounting, baseline, chargebacks, extract, fraud_rings, investigation, merchant_directory, merchants, reports, rules, scoring, versions
 from cardwatch.plans.pipeline import VIEW_NAMES
 from cardwatch.plans.storage import job_root, read_current, write_next_version
 from cardwatch.session import join_path, output_dir, use_utc
@@ -29,10 +29,10 @@ def update_merchant_directory(spark: SparkSession, tx: DataFrame, folder: str) -
     The ids are stored first, as a new version beside the old one, so a run
     that stops in between gives no id twice.
     """
-    merchants = write_table(merchant_directory.merchant_directory(tx), join_path(folder, "names"))
+    names = write_table(merchant_directory.merchant_directory(tx), join_path(folder, "names"))
     ids_table = join_path(folder, "ids")
-    ids = write_next_version(merchant_directory.extend_ids(read_current(spark, ids_table), merchants), ids_table)
-    table = merchants.join(ids, "merchant_key").select("merchant_id", "display_name", "spellings", "main_category", "first_seen", "last_seen")
+    ids = write_next_version(merchant_directory.extend_ids(read_current(spark, ids_table), names), ids_table)
+    table = names.join(ids, "merchant_key").select("merchant_id", "display_name", "spellings", "main_category", "first_seen", "last_seen")
     return write_table(table, join_path(folder, "merchants"))
 
 
@@ -146,3 +146,10 @@ def rescore_after_chargebacks(spark: SparkSession, root: str) -> DataFrame:
     after = write_table(scoring.customer_risk_scores(relabelled), join_path(folder, "customer_risk_scores"))
     write_table(reports.high_risk_customers(after, relabelled), join_path(folder, "high_risk_customers"))
     return accounting.score_changes(scoring.customer_risk_scores(flagged), after)
+
+
+def refunds_beyond_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Reversals that pay a card back more than it had spent at the merchant."""
+    use_utc(spark)
+    return merchants.refunds_beyond_purchases(
+        ingest.clean_transactions(tables.load_transactions(spark, root), tables.load_spend_categories(spark, root)))

@@ -4,12 +4,13 @@ import random
 
 import pytest
 
-from cardwatch.operators import investigation
+from cardwatch.operators import accounting, investigation, merchants
 from cardwatch.operators.baseline import customer_baseline
 from cardwatch.operators.fraud_rings import fraud_rings
 from cardwatch.operators.graph import merchant_card_components
 from cardwatch.operators.versions import transaction_versions
 from cardwatch.plans import jobs, records
+from cardwatch.sources import ingest
 from cardwatch.sources.schemas import CARD_TXN, CHARGEBACK
 from cardwatch.streaming.jobs import match_confirmations
 
@@ -127,3 +128,19 @@ def test_confirmations_match_whichever_side_is_first(spark, workdir):
     land([txn(trans_num="a", ingested=ts(day=500)), txn(trans_num="b", cc=9, ingested=ts(day=500))], "tx", CARD_TXN)
     land([case(2, "a", 7, "rejected"), case(1, "b", 8)], "cb", CHARGEBACK)
     assert run() == sorted([*found, (1, "b", 9, ts(day=500).day, 4)])
+
+
+def test_lost_rows_are_missing_on_their_day(spark):
+    tx = frame(spark, [txn(trans_num="a", ingested=ts(day=1)), txn(trans_num="a", ingested=ts(day=2)), txn(trans_num="b", amt="7.00", ingested=ts(day=2)),
+                       txn(trans_num=None, ingested=ts(day=2))])
+    categories = spark.createDataFrame([("home",)], "category string")
+    loaded = ingest.clean_transactions(tx, categories).where("trans_num <> 'b'")
+    got = accounting.reconcile_load(tx, categories, loaded, ingest.quarantine(tx, categories)).orderBy("arrival_date").collect()
+    assert [tuple(r)[1:6] for r in got] == [(1, 0, 0, 1, 0), (3, 1, 1, 0, 1)]
+
+
+def test_only_refunds_beyond_purchases_show(spark):
+    rows = [txn(trans_num="p", amt="50.00", when=ts(hour=1)), txn(trans_num="undone", amt="-50.00", when=ts(hour=1), merchant=" M1"),
+            txn(trans_num="too much", amt="-20.00", when=ts(hour=2), merchant="M1"), txn(trans_num="later", amt="90.00", when=ts(hour=3)),
+            txn(trans_num="nowhere", amt="-5.00", merchant=None)]
+    assert [(r["trans_num"], str(r["balance"])) for r in merchants.refunds_beyond_purchases(frame(spark, rows)).collect()] == [("too much", "-20.00")]
