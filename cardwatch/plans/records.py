@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import accounting, baseline, chargebacks, extract, fraud_rings, investigation, merchant_directory, merchants, reports, rules, scoring, versions
+from cardwatch.operators import accounting, baseline, chargebacks, extract, fraud_rings, investigation, merchant_directory, merchants, patterns, reports, rules, scoring, versions
 from cardwatch.plans.pipeline import VIEW_NAMES
 from cardwatch.plans.storage import job_root, read_current, write_next_version
 from cardwatch.session import join_path, output_dir, use_utc
@@ -153,3 +153,9 @@ def refunds_beyond_purchases(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return merchants.refunds_beyond_purchases(
         ingest.clean_transactions(tables.load_transactions(spark, root), tables.load_spend_categories(spark, root)))
+
+
+def fraud_pattern_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of purchase traits worth a rule of their own; the flagged rows are read once, into counts."""
+    use_utc(spark)
+    return patterns.fraud_pattern_candidates(rules.flag_transactions(tables.load_transactions(spark, root)))
