@@ -10,12 +10,11 @@ are, byte for byte, copies of an earlier document's lines.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.session import checkpoint_dir
+from cardwatch.llm.prefilter import mark_possible
+from cardwatch.llm.storing import stored
 
 LEAST_WORDS = 50
 
@@ -50,13 +49,6 @@ def _line_windows(text: Column, least_words: int) -> Column:
     return F.concat(pairs, single)
 
 
-def _stored(frame: DataFrame) -> DataFrame:
-    """``frame`` written to the shared checkpoint folder as Parquet, a fraction of a checkpoint's size here."""
-    path = f"{checkpoint_dir(frame.sparkSession)}/passages-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def _runs(lines: DataFrame) -> DataFrame:
     """Per document, the numbered lines as an array of unbroken runs (``start``, ``end``)."""
     order = Window.partitionBy("_doc").orderBy("line")
@@ -84,15 +76,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     source = docs.select(place.alias("_doc"), *[F.col(f"`{c}`") for c in kept])
     texts = source.where(F.col(f"`{text_col}`").isNotNull()).select("_doc", F.col(f"`{text_col}`").alias("text"))
 
-    windows = _stored(texts.select("_doc", F.explode(_line_windows(F.col("text"), least_words)).alias("w"))
-                           .select("_doc", "w.*"))
-    # The few hashes that repeat are found by a plain count, before anything is compared or sorted.
-    counted = windows.groupBy("rolled").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rolled")
-    again = _stored(windows.join(counted.hint("shuffle_hash"), "rolled"))
+    windows = stored(texts.select("_doc", F.explode(_line_windows(F.col("text"), least_words)).alias("w"))
+                          .select("_doc", "w.*"), "windows")
+    # The few hashes that repeat are found by a plain count, before anything is compared or sorted.  Both tables
+    # of hashes are stored before they are joined, so that Spark can split the rows of a very common one.
+    counted = stored(windows.groupBy("rolled").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rolled"), "repeated-hashes")
+    again = stored(windows.join(counted.hint("shuffle_hash"), "rolled"), "repeated-windows")
     use = F.struct("_doc", "at", "next")
-    first = (again.groupBy("rolled").agg(F.min(use).alias("first"), F.max(use).alias("last"))
-                  .where("first <> last").select("rolled", "first"))
-    repeated = _stored(again.join(first, "rolled").select("_doc", "at", "next", "words", "next_words", "first"))
+    first = stored(again.groupBy("rolled").agg(F.min(use).alias("first"), F.max(use).alias("last"))
+                        .where("first <> last").select("rolled", "first"), "first-windows")
+    repeated = stored(again.join(first, "rolled").select("_doc", "at", "next", "words", "next_words", "first"), "later-windows")
 
     # Chunks: lines touched by repeated windows, as long as each window begins where an earlier one has reached.
     order = Window.partitionBy("_doc").orderBy("at", "next")
@@ -102,16 +95,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.struct(F.col("at").alias("line"), F.col("words").alias("n")),
         F.struct(F.col("next").alias("line"), F.col("next_words").alias("n")))).alias("l")).select("_doc", "chunk", "l.*").distinct()
     long_enough = lines.groupBy("_doc", "chunk").agg(F.sum("n").alias("n")).where(F.col("n") >= least_words)
-    copies = _stored(chunked.join(long_enough, ["_doc", "chunk"])
-                     .where(F.struct("_doc", "at", "next") != F.col("first"))
-                     .select("_doc", F.explode(F.array_distinct(F.array(
-                         F.struct(F.col("at").alias("line"), F.col("first._doc").alias("from"), F.col("first.at").alias("from_line")),
-                         F.struct(F.col("next").alias("line"), F.col("first._doc").alias("from"), F.col("first.next").alias("from_line"))
-                     ))).alias("c")).select("_doc", "c.*").distinct())
-
-    # Byte comparison of every line to be removed with the line it copies.
+    copies = stored(chunked.join(long_enough, ["_doc", "chunk"])
+                    .where(F.struct("_doc", "at", "next") != F.col("first"))
+                    .select("_doc", F.explode(F.array_distinct(F.array(
+                        F.struct(F.col("at").alias("line"), F.col("first._doc").alias("from"), F.col("first.at").alias("from_line")),
+                        F.struct(F.col("next").alias("line"), F.col("first._doc").alias("from"), F.col("first.next").alias("from_line"))
+                    ))).alias("c")).select("_doc", "c.*").distinct(), "copied-lines")
+
+    # Byte comparison of every line to be removed with the line it copies; other texts stay where they are.
     sources = copies.select(F.col("from").alias("_doc"), F.col("from_line").alias("line"))
-    bytes_of = (texts.join(_runs(copies.select("_doc", "line").unionByName(sources)), "_doc")
+    wanted = copies.select("_doc", "line").unionByName(sources)
+    involved = mark_possible(texts, F.col("_doc"), wanted.select("_doc"), "_involved").where("_involved")
+    bytes_of = (involved.join(_runs(wanted), "_doc")
                      .select("_doc", "text", F.explode("runs").alias("run"))
                      .select("_doc", "run.start", F.posexplode(F.slice(
                          F.split("text", "\n"), F.col("run.start") + 1, F.col("run.end") - F.col("run.start") + 1)))
@@ -124,6 +119,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         "runs", lambda r: (r["start"] <= i) & (i <= r["end"]))), "\n")
     text = F.when(F.col("runs").isNull(), F.col(f"`{text_col}`")).otherwise(left).alias(text_col)
     removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["end"] - r["start"] + 1)
-    return (source.join(_runs(same), "_doc", "left")
-                  .select(*[text if c == text_col else F.col(f"`{c}`") for c in kept],
-                          F.coalesce(removed, F.lit(0)).alias("lines_removed")))
+    marked = mark_possible(source, F.col("_doc"), copies.select("_doc"), "_shortened")
+    whole = marked.where(~F.col("_shortened")).select(*[F.col(f"`{c}`") for c in kept], F.lit(0).alias("lines_removed"))
+    return whole.unionByName(
+        marked.where("_shortened").join(_runs(same), "_doc", "left")
+              .select(*[text if c == text_col else F.col(f"`{c}`") for c in kept],
+                      F.coalesce(removed, F.lit(0)).alias("lines_removed")))
