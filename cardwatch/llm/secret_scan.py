@@ -30,23 +30,76 @@ ALLOWED = (r"^[A-Za-z]+$", r"^[0-9_/+-]+$", r"^[A-Za-z]*([-_/+]+[A-Za-z]*)+$", r
 _FIRST, _SLOTS = ord("+"), ord("z") - ord("+") + 1
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _pass(items: Column, start: Column, none: Column, step) -> Column:
+    """One pass over ``items``: ``step(state, item)`` gives the next ``state`` and what is ``found`` (an array).
+
+    Appending to an array copies it, so results gather in blocks of about
+    the square root of the number of items.
+    """
+    def block_pass(state: Column, block: Column) -> Column:
+        def add(s: Column, item: Column) -> Column:
+            return _once(step(s["state"], item), lambda r: F.struct(
+                r["state"].alias("state"), F.when(F.size(r["found"]) > 0, F.concat(s["found"], r["found"]))
+                .otherwise(s["found"]).alias("found")))
+
+        return _once(F.aggregate(block, F.struct(state["state"].alias("state"), none.alias("found")), add), lambda r: F.struct(
+            r["state"].alias("state"), F.concat(state["blocks"], F.array(r["found"])).alias("blocks")))
+
+    def blocks(all_items: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(all_items))).cast("int") + 1
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(all_items) / length).cast("int")),
+                           lambda i: F.slice(all_items, i * length + 1, length))
+
+    return F.aggregate(_once(items, blocks), F.struct(start.alias("state"), F.array(none).alias("blocks")), block_pass,
+                       lambda s: F.flatten(s["blocks"]))
+
+
+def _no_spans() -> Column:
+    return F.expr("cast(array() as array<struct<start:int,rank:int,end:int,value:string>>)")
+
+
 def _matches(text: Column, pattern: str, rank: int, keep=None) -> Column:
     """Spans of all leftmost matches: gaps between matches and the matches themselves give the places."""
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if keep is not None else found
     parts = F.arrays_zip(gaps.alias("gap"), found.alias("match"), value.alias("value"))
-    empty = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,value:string>>)")
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
+    def step(at: Column, part: Column) -> Column:
+        start = at + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), part["value"].alias("value"))
         held = part["match"].isNotNull() & (F.lit(True) if keep is None else keep(part["value"]))
-        return F.struct(end.alias("at"), F.when(held, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+        return F.struct(end.alias("state"), F.when(held, F.array(span)).otherwise(_no_spans()).alias("found"))
+
+    return F.when(text.rlike(pattern), _pass(parts, F.lit(0), _no_spans(), step)).otherwise(_no_spans())
+
+
+def _apart(shaped: Column, candidates: Column) -> Column:
+    """Candidates that touch no shaped span, in one pass over both in order.
+
+    Candidates do not touch each other, so at most one waits for a shaped
+    span that begins before its end.
+    """
+    nothing = F.struct(F.lit(-1).alias("start"), F.lit(0).alias("rank"), F.lit(-1).alias("end"), F.lit("").alias("value"))
+    last = F.struct(F.lit(2**31 - 1).alias("start"), F.lit(len(KINDS)).alias("rank"), F.lit(2**31 - 1).alias("end"), F.lit("").alias("value"))
+
+    def step(state: Column, span: Column) -> Column:
+        waiting, shape = state["waiting"], span["rank"] < len(KINDS) - 1
+        over = span["start"] >= waiting["end"]
+        free = (span["rank"] == len(KINDS) - 1) & (span["start"] >= state["reached"])
+        return F.struct(
+            F.struct(F.when(shape, F.greatest(state["reached"], span["end"])).otherwise(state["reached"]).alias("reached"),
+                     F.when(free, span).otherwise(nothing).alias("waiting")).alias("state"),
+            F.when(over & (waiting["end"] > 0), F.array(waiting)).otherwise(_no_spans()).alias("found"))
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+    ordered = F.concat(F.array_sort(F.concat(shaped, candidates)), F.array(last))
+    return F.when(F.size(shaped) == 0, candidates).when(F.size(candidates) == 0, candidates).otherwise(
+        _pass(ordered, F.struct(F.lit(0).alias("reached"), nothing.alias("waiting")), _no_spans(), step))
 
 
 def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
@@ -96,8 +149,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
                       _matches(text, ACCESS_KEY, 1), _matches(text, HEX_RUN, 2))
     kinds = F.array(*[F.lit(k) for k in KINDS])
     marked = (docs.withColumn("_shaped", shaped).withColumn("_candidates", _matches(text, CANDIDATE, 3)))
-    fresh = F.filter("_candidates", lambda c: ~F.exists("_shaped", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-                     & _random_looking(c["value"]))
+    fresh = F.filter(_apart(F.col("_shaped"), F.col("_candidates")), lambda c: _random_looking(c["value"]))
     ordered = F.array_sort(F.concat("_shaped", fresh))
     return (marked.withColumn("secrets", F.transform(ordered, lambda s: F.struct(
                 s["start"].alias("start"), s["end"].alias("end"), F.get(kinds, s["rank"]).alias("kind"))))
