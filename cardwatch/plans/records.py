@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import accounting, baseline, chargebacks, extract, fraud_rings, investigation, merchant_directory, merchants, patterns, reports, rules, scoring, versions
+from cardwatch.functions.columns import month_start
+from cardwatch.operators import accounting, baseline, chargebacks, extract, fraud_rings, investigation, merchant_directory, merchants, patterns, reports, retention, rules, scoring, versions
 from cardwatch.plans.pipeline import VIEW_NAMES
 from cardwatch.plans.storage import job_root, read_current, write_next_version
 from cardwatch.session import join_path, output_dir, use_utc
 from cardwatch.sources import ingest, tables
-from cardwatch.sources.sinks import is_complete, union_all, write_table
+from cardwatch.sources.sinks import is_complete, replace_partitions, union_all, write_table
 
 
 def transaction_version_history(spark: SparkSession, root: str) -> DataFrame:
@@ -159,3 +161,51 @@ def fraud_pattern_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Combinations of purchase traits worth a rule of their own; the flagged rows are read once, into counts."""
     use_utc(spark)
     return patterns.fraud_pattern_candidates(rules.flag_transactions(tables.load_transactions(spark, root)))
+
+
+def write_months(rows: DataFrame, folder: str) -> None:
+    """Overwrite ``folder`` with ``rows``, partitioned by ``month``; no rows leave an empty, complete table."""
+    rows.write.mode("overwrite").partitionBy("month").parquet(folder)
+
+
+def purge_stored_rows(spark: SparkSession, table: str, rescued: str, suspects: DataFrame, cases: DataFrame, keep_from: dt.date) -> None:
+    """Delete expired rows that nothing holds from ``table``, which is partitioned by ``month``.
+
+    Only months that lose rows are written anew.  Their remaining rows are
+    stored in ``rescued`` first; a run that stopped while it replaced months
+    is finished from there, so no row is lost that should stay.
+    """
+    schema = spark.read.parquet(table).schema
+    if is_complete(spark, rescued):
+        replace_partitions(spark.read.schema(schema).parquet(rescued), table, ["month"])
+    marked = retention.mark_expired(spark.read.schema(schema).parquet(table), suspects, cases, keep_from)
+    delete = F.col("expired") & ~F.col("held")
+    months = [r["month"] for r in marked.where(delete).select("month").distinct().collect()]
+    if not months:
+        return
+    write_months(marked.where(F.col("month").isin(months) & ~delete).select(*schema.names), rescued)
+    remaining = spark.read.schema(schema).parquet(rescued)
+    kept = {r["month"] for r in remaining.select("month").distinct().collect()}
+    replace_partitions(remaining, table, ["month"])
+    nothing = remaining.drop("month").limit(0)
+    for month in months:
+        if month not in kept:
+            write_table(nothing, join_path(table, f"month={month}"))
+    write_months(remaining.limit(0), rescued)
+
+
+def purge_expired_transactions(spark: SparkSession, root: str, keep_from: dt.date = dt.date(2023, 7, 1)) -> DataFrame:
+    """Purge a stored copy of the feed of rows before ``keep_from`` and account for every row by month."""
+    use_utc(spark)
+    folder = job_root(spark, root, "retention")
+    tx = tables.load_transactions(spark, root)
+    flagged = write_table(rules.flag_transactions(tx), join_path(folder, "flagged_transactions"))
+    suspects = write_table(reports.high_risk_customers(scoring.customer_risk_scores(flagged), flagged).select("cc_num"), join_path(folder, "suspects"))
+    cases = write_table(chargebacks.case_status(tables.load_chargebacks(spark, root)), join_path(folder, "cases"))
+    copy = tx.withColumn("month", month_start(F.coalesce("trans_date_trans_time", "ingested_at")))
+    table, rescued = join_path(folder, "transactions"), join_path(folder, "rescued")
+    write_months(copy.limit(0), rescued)
+    write_months(copy.hint("rebalance", "month"), table)
+    if not tx.isEmpty():
+        purge_stored_rows(spark, table, rescued, suspects, cases, keep_from)
+    return retention.purge_report(retention.mark_expired(tx, suspects, cases, keep_from), spark.read.schema(copy.schema).parquet(table))
