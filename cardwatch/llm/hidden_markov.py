@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.learning import fold_of
+from cardwatch.llm.storing import stored
 from cardwatch.session import checkpoint_dir
 
 STATES = 8
@@ -128,14 +129,13 @@ class Model:
     def forward(self, symbols: np.ndarray, starts: np.ndarray):
         """Natural log probability of each symbol sequence, and what the backward pass needs."""
         order, rank, active, begin, laid = layout = self._layout(symbols, starts)
-        alpha, scale = self.emit[laid], np.empty(len(laid))
+        alpha, scale, ones = self.emit[laid], np.empty(len(laid)), np.ones(len(self.first))
         before = np.broadcast_to(self.first, (active[0], len(self.first)))
         for t, n in enumerate(active):
             here = alpha[begin[t]:begin[t] + n]
             here *= before[:n] if t == 0 else before[:n] @ self.move
-            total = here.sum(1)
+            total = np.dot(here, ones, out=scale[begin[t]:begin[t] + n])
             here /= total[:, None]
-            scale[begin[t]:begin[t] + n] = total
             before = here
         out = np.empty(len(order))
         out[order] = np.bincount(rank, np.log(scale), len(order))
@@ -145,16 +145,16 @@ class Model:
         """Expected counts by the rows of ``emit``, then of ``move``, then of ``first``."""
         _, (_, _, active, begin, laid), alpha, scale = self.forward(symbols, starts)
         states = len(self.first)
-        moves = np.zeros((states, states))
-        after = np.zeros((0, states))
-        for t in range(len(active) - 1, -1, -1):
-            n, here = active[t], slice(begin[t], begin[t] + active[t])
-            beta = np.ones((n, states))
-            if len(after):
-                beta[:len(after)] = after @ self.move.T
-                moves += alpha[begin[t]:begin[t] + len(after)].T @ after
-            after = beta * self.emit[laid[here]] / scale[here, None]
-            alpha[here] *= beta
+        # The recursion does only what depends on the next token; all else follows for all tokens at once.
+        weight = self.emit[laid] / scale[:, None]
+        beta, back = np.ones_like(alpha), self.move.T.copy()
+        for t in range(len(active) - 1, 0, -1):
+            here, k = slice(begin[t], begin[t + 1]), active[t]
+            weight[here] *= beta[here]
+            np.dot(weight[here], back, out=beta[begin[t - 1]:begin[t - 1] + k])
+        later = np.arange(begin[1], begin[-1])
+        moves = alpha[later - np.repeat(active[:-1], active[1:])].T @ weight[begin[1]:]
+        alpha *= beta
         emitted = np.stack([np.bincount(laid, alpha[:, s], len(self.emit)) for s in range(states)], 1)
         return np.concatenate([emitted, moves * self.move, alpha[:active[0]].sum(0, keepdims=True)])
 
@@ -167,12 +167,11 @@ class Model:
         return Model(first / first.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
 
-def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows in pieces of a bounded number of characters, long texts next to long ones."""
+def _batches(frames: Iterator[pd.DataFrame], column: str = "text", size: int = 5) -> Iterator[pd.DataFrame]:
+    """The rows in pieces of a bounded number of tokens, about ``size`` characters or bytes each, long ones together."""
     for frame in frames:
-        sizes = frame["text"].str.len()
-        frame = frame.iloc[np.argsort(sizes.to_numpy(), kind="stable")]
-        piece = np.cumsum(frame["text"].str.len().to_numpy()) // (5 * TOKENS_AT_ONCE)
+        frame = frame.iloc[np.argsort(frame[column].map(len).to_numpy(), kind="stable")]
+        piece = np.cumsum(frame[column].map(len).to_numpy()) // (size * TOKENS_AT_ONCE)
         yield from (part for _, part in frame.groupby(piece, sort=False))
 
 
@@ -215,20 +214,30 @@ def learn(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds: int
                                  np.eye(states) * 40 + 1, np.ones((1, states))])
     model = Model.of(counts_now, usual)
     shared_table = spark.sparkContext.broadcast(table)
+
+    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _batches(frames):
+            _, symbols, starts, _ = shared_table.value.look_up(frame["text"].to_list())
+            data, ends = symbols.astype("<u2").tobytes(), (2 * starts).tolist()
+            yield pd.DataFrame({"symbols": [data[a:b] for a, b in zip(ends, ends[1:])]})
+
+    # Words become symbols, two bytes each, once for all rounds.
+    encoded = stored(texts.select("text").mapInPandas(encode, "symbols binary"), "symbols")
     for _ in range(rounds):
         shared_model = spark.sparkContext.broadcast(model)
 
         def expect(frames: Iterator[pd.DataFrame], shared_model=shared_model) -> Iterator[pd.DataFrame]:
             found = None
-            for frame in _batches(frames):
-                _, symbols, starts, _ = shared_table.value.look_up(frame["text"].to_list())
+            for frame in _batches(frames, "symbols", 2):
+                symbols = np.frombuffer(b"".join(frame["symbols"]), "<u2").astype(np.int64)
+                starts = np.concatenate([[0], np.cumsum(frame["symbols"].map(len).to_numpy() // 2)])
                 more = shared_model.value.expected(symbols, starts)
                 found = more if found is None else found + more
             if found is not None:
                 at = np.flatnonzero(found.sum(1) > 0)
                 yield pd.DataFrame({"at": at, **{f"s{k}": found[at, k] for k in range(states)}})
 
-        sums = texts.select("text").mapInPandas(expect, "at int, " + ", ".join(f"s{k} double" for k in range(states))) \
+        sums = encoded.mapInPandas(expect, "at int, " + ", ".join(f"s{k} double" for k in range(states))) \
             .groupBy("at").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(states)]).toPandas()
         if len(sums):
             counts_now = np.zeros_like(counts_now)
