@@ -14,6 +14,7 @@ NO_ROWS = [
     incremental.monthly_risk_tier_snapshot, jobs.card_segments_kmeans, jobs.fraud_classifier_score, jobs.merchant_card_components,
     records.transaction_version_history, records.build_merchant_directory, records.merchant_card_components_sql,
     records.tokenised_transaction_extract, records.peer_group_outliers, records.investigation_timeline,
+    records.purge_expired_transactions,
     streaming.stream_chargeback_confirmations, streaming.stream_hourly_velocity, streaming.stream_card_baseline_update,
 ]
 
