@@ -34,6 +34,8 @@ ENDINGS = 1024
 #: Rounds of Baum-Welch, each over all training documents.
 ROUNDS = 7
 TOKENS_AT_ONCE = 400_000
+#: In training, where numbers take half the space.  The longest text of a batch sets its number of steps.
+TOKENS_AT_ONCE_TRAINING = 800_000
 END = " "
 
 
@@ -129,7 +131,8 @@ class Model:
     def forward(self, symbols: np.ndarray, starts: np.ndarray):
         """Natural log probability of each symbol sequence, and what the backward pass needs."""
         order, rank, active, begin, laid = layout = self._layout(symbols, starts)
-        alpha, scale, ones = self.emit[laid], np.empty(len(laid)), np.ones(len(self.first))
+        kind = self.emit.dtype
+        alpha, scale, ones = self.emit.take(laid, 0, mode="clip"), np.empty(len(laid), kind), np.ones(len(self.first), kind)
         before = np.broadcast_to(self.first, (active[0], len(self.first)))
         for t, n in enumerate(active):
             here = alpha[begin[t]:begin[t] + n]
@@ -146,18 +149,24 @@ class Model:
         _, (_, _, active, begin, laid), alpha, scale = self.forward(symbols, starts)
         states = len(self.first)
         # The recursion does only what depends on the next token; all else follows for all tokens at once.
-        weight = self.emit[laid] / scale[:, None]
+        weight = self.emit.take(laid, 0, mode="clip")
+        weight /= scale[:, None]
         beta, back = np.ones_like(alpha), self.move.T.copy()
         for t in range(len(active) - 1, 0, -1):
             here, k = slice(begin[t], begin[t + 1]), active[t]
-            weight[here] *= beta[here]
-            np.dot(weight[here], back, out=beta[begin[t - 1]:begin[t - 1] + k])
+            following = weight[here]
+            following *= beta[here]
+            np.dot(following, back, out=beta[begin[t - 1]:begin[t - 1] + k])
         later = np.arange(begin[1], begin[-1])
-        moves = alpha[later - np.repeat(active[:-1], active[1:])].T @ weight[begin[1]:]
+        moves = alpha.take(later - np.repeat(active[:-1], active[1:]), 0, mode="clip").T @ weight[begin[1]:]
         alpha *= beta
         emitted = np.stack([np.bincount(laid, alpha[:, s], len(self.emit)) for s in range(states)], 1)
         return np.concatenate([emitted, moves * self.move, alpha[:active[0]].sum(0, keepdims=True)])
 
+    def in_single_precision(self) -> Model:
+        """The model for training: half the memory to move, and expected counts that agree to about six digits."""
+        return Model(*(part.astype(np.float32) for part in (self.first, self.move, self.emit)))
+
     @staticmethod
     def of(counts: np.ndarray, usual: np.ndarray) -> Model:
         """Model from expected counts, smoothed towards the usual frequency of the symbols."""
@@ -167,11 +176,11 @@ class Model:
         return Model(first / first.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
 
-def _batches(frames: Iterator[pd.DataFrame], column: str = "text", size: int = 5) -> Iterator[pd.DataFrame]:
-    """The rows in pieces of a bounded number of tokens, about ``size`` characters or bytes each, long ones together."""
+def _batches(frames: Iterator[pd.DataFrame], column: str = "text", most: int = 5 * TOKENS_AT_ONCE) -> Iterator[pd.DataFrame]:
+    """The rows in pieces of about ``most`` characters or bytes (five characters make a token), long ones together."""
     for frame in frames:
         frame = frame.iloc[np.argsort(frame[column].map(len).to_numpy(), kind="stable")]
-        piece = np.cumsum(frame[column].map(len).to_numpy()) // (size * TOKENS_AT_ONCE)
+        piece = np.cumsum(frame[column].map(len).to_numpy()) // most
         yield from (part for _, part in frame.groupby(piece, sort=False))
 
 
@@ -224,11 +233,11 @@ def learn(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds: int
     # Words become symbols, two bytes each, once for all rounds.
     encoded = stored(texts.select("text").mapInPandas(encode, "symbols binary"), "symbols")
     for _ in range(rounds):
-        shared_model = spark.sparkContext.broadcast(model)
+        shared_model = spark.sparkContext.broadcast(model.in_single_precision())
 
         def expect(frames: Iterator[pd.DataFrame], shared_model=shared_model) -> Iterator[pd.DataFrame]:
             found = None
-            for frame in _batches(frames, "symbols", 2):
+            for frame in _batches(frames, "symbols", 2 * TOKENS_AT_ONCE_TRAINING):
                 symbols = np.frombuffer(b"".join(frame["symbols"]), "<u2").astype(np.int64)
                 starts = np.concatenate([[0], np.cumsum(frame["symbols"].map(len).to_numpy() // 2)])
                 more = shared_model.value.expected(symbols, starts)

@@ -40,6 +40,7 @@ def test_forward_and_expected_counts_equal_all_paths():
     symbols, starts = np.concatenate(texts), np.array([0, 4, 5, 8])
     assert np.allclose(model.forward(symbols, starts)[0], want)
     assert np.allclose(model.expected(symbols, starts), counts)
+    assert np.allclose(model.in_single_precision().expected(symbols, starts), counts, atol=1e-5)
 
 
 def test_every_round_learns_from_all_texts(spark):
