@@ -55,6 +55,18 @@ def confirmed_transactions(chargebacks: DataFrame) -> DataFrame:
             .withColumn("_confirmed", F.lit(True)))
 
 
+def with_confirmation(tx: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """``tx`` with ``_confirmed``: whether a chargeback confirms the row's transaction as fraud.
+
+    Rows without an id can match nothing.  They take a key from their card
+    and time for the join, so that they do not all meet in one task.
+    """
+    no_id = F.xxhash64("cc_num", "trans_date_trans_time").cast("string")
+    confirmed = confirmed_transactions(chargebacks).withColumnRenamed("trans_num", "_key")
+    joined = tx.withColumn("_key", F.coalesce("trans_num", no_id)).join(confirmed, "_key", "left").drop("_key")
+    return joined.withColumn("_confirmed", F.col("_confirmed").isNotNull() & F.col("trans_num").isNotNull())
+
+
 def chargeback_label_merge(tx: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """Per transaction id: label before, label after the chargeback decisions, and whether it changed."""
     labels = (tx.where(F.col("trans_num").isNotNull())
@@ -70,9 +82,7 @@ def chargeback_label_merge(tx: DataFrame, chargebacks: DataFrame) -> DataFrame:
 
 def relabel_transactions(tx: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """``tx`` with ``is_fraud`` set to 1 on transactions confirmed by a chargeback."""
-    confirmed = confirmed_transactions(chargebacks)
-    joined = tx.join(confirmed, "trans_num", "left")
-    return joined.select(*[
+    return with_confirmation(tx, chargebacks).select(*[
         F.when(F.col("_confirmed"), F.lit(1)).otherwise(F.col("is_fraud")).cast("int").alias("is_fraud")
         if c == "is_fraud" else F.col(c) for c in tx.columns])
 
@@ -80,12 +90,9 @@ def relabel_transactions(tx: DataFrame, chargebacks: DataFrame) -> DataFrame:
 def chargeback_rule_precision(flagged: DataFrame, chargebacks: DataFrame,
                               rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Per rule: alerts, alerts confirmed by a chargeback, and that precision in percent."""
-    confirmed = confirmed_transactions(chargebacks)
-    joined = flagged.join(confirmed, "trans_num", "left")
-    charged = F.coalesce(F.col("_confirmed"), F.lit(False))
-    totals = joined.agg(
+    totals = with_confirmation(flagged, chargebacks).agg(
         *[F.sum(r.flag_column).cast("long").alias(f"_alerts_{i}") for i, r in enumerate(rules)],
-        *[F.sum(flag((F.col(r.flag_column) == 1) & charged)).cast("long").alias(f"_cb_{i}")
+        *[F.sum(flag((F.col(r.flag_column) == 1) & F.col("_confirmed"))).cast("long").alias(f"_cb_{i}")
           for i, r in enumerate(rules)],
     )
     rows = [F.struct(

@@ -10,7 +10,8 @@ the reports leave out - provided arrival never precedes the purchase
 
 The watermark follows the rows alone, so windows at the end of the feed stay
 open until later rows close them.  A job's result is made of the closed
-windows in its sink and, computed from the feed, the windows still open.
+windows in its sink and, computed from the feed's latest rows, the windows
+still open.
 """
 
 from __future__ import annotations
