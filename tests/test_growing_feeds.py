@@ -35,3 +35,19 @@ def test_batches_are_bounded_by_size(spark, workdir):
     (feed.read_feed(spark, f"{workdir}/tx", 1).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
      .option("checkpointLocation", f"{workdir}/cp").trigger(availableNow=True).start().awaitTermination())
     assert sizes == [1, 1, 1]
+
+
+@pytest.mark.parametrize("threshold", [5, 1_000_000])
+def test_rows_of_a_hot_card_are_spread(spark, threshold):
+    rows = frame(spark, hourly(40, cc=1) + hourly(3, cc=2) + [txn(cc=3), txn(cc=None)])
+    cards = spark.createDataFrame([(1, 40, "a"), (2, 3, "b"), (4, None, "c")], "cc_num long, n long, label string")
+    spark.conf.set(card_hours.HOT_CARD_ROWS_CONF, threshold)
+    try:
+        got = card_hours.join_card_table(rows, cards, "n")
+        assert spark_rows(got) == spark_rows(rows.join(cards, "cc_num"))
+        tasks = got.where("cc_num = 1").select(F.spark_partition_id()).distinct()
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        assert (tasks.count() > 1) == (threshold == 5)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset(card_hours.HOT_CARD_ROWS_CONF)
