@@ -10,16 +10,15 @@ counts, modes), so the stored state keeps what merges exactly:
   value: a row count.  Distinct counts and modes (NULL a value, ties to the
   lowest value, NULL lowest) derive from it.
 
-Merging a batch is a full outer join on the card (NULL-safe, so the NULL
-card is one group) plus a re-aggregation of value counts; both are keyed
-aggregates with map-side combining.  The derived baseline equals
+Any number of batches merge in one aggregate per table, keyed by the card
+(the NULL card is one group) and, for values, by the value too.  The derived baseline equals
 :func:`cardwatch.operators.baseline.customer_baseline` over all merged rows
 (deviations up to floating-point rounding).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import ratio, utc_date, utc_hour
@@ -59,46 +58,28 @@ def batch_values(rows: DataFrame, *by: str) -> DataFrame:
                 .groupBy("cc_num", *by, "dim", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
-def merge_stats(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Combine two per-card statistics tables."""
-    if old is None:
-        return new
-    a = old.alias("a")
-    b = new.alias("b")
-    joined = a.join(b, F.col("a.cc_num").eqNullSafe(F.col("b.cc_num")), "full_outer")
-    na = F.coalesce(F.col("a.n_amt"), F.lit(0))
-    nb = F.coalesce(F.col("b.n_amt"), F.lit(0))
-    n = na + nb
-    delta = F.col("b.mean_amt") - F.col("a.mean_amt")
-    mean = (F.when(na == 0, F.col("b.mean_amt"))
-             .when(nb == 0, F.col("a.mean_amt"))
-             .otherwise(F.col("a.mean_amt") + delta * nb / n))
-    m2 = (F.when(na == 0, F.col("b.m2_amt"))
-           .when(nb == 0, F.col("a.m2_amt"))
-           .otherwise(F.col("a.m2_amt") + F.col("b.m2_amt") + delta * delta * na * nb / n))
-
-    def add(c: str, t: str):
-        return (F.coalesce(F.col(f"a.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))).cast(t)
-
-    return joined.select(
-        F.coalesce(F.col("a.cc_num"), F.col("b.cc_num")).alias("cc_num"),
-        n.cast("long").alias("n_amt"),
-        F.when(F.col("a.sum_amt").isNull() & F.col("b.sum_amt").isNull(), F.lit(None))
-         .otherwise(add("sum_amt", "decimal(38,2)")).cast("decimal(38,2)").alias("sum_amt"),
-        mean.alias("mean_amt"),
-        m2.alias("m2_amt"),
-        F.greatest(F.col("a.max_amt"), F.col("b.max_amt")).alias("max_amt"),
-        add("n_id", "long").alias("n_id"),
-        F.least(F.col("a.first_day"), F.col("b.first_day")).alias("first_day"),
-        F.greatest(F.col("a.last_day"), F.col("b.last_day")).alias("last_day"),
-    )
+def merge_stats(parts: DataFrame) -> DataFrame:
+    """One row per card from statistics of several batches, in one pass over them all."""
+    moments = F.sort_array(F.collect_list(F.when(F.col("n_amt") > 0, F.struct("n_amt", "mean_amt", "m2_amt"))))
+
+    def add(a: Column, b: Column) -> Column:
+        n, delta = a["n_amt"] + b["n_amt"], b["mean_amt"] - a["mean_amt"]
+        return F.struct(
+            n.alias("n_amt"), (a["mean_amt"] + delta * b["n_amt"] / n).alias("mean_amt"),
+            (a["m2_amt"] + b["m2_amt"] + delta * delta * a["n_amt"] * b["n_amt"] / n).alias("m2_amt"))
+
+    merged = parts.groupBy("cc_num").agg(
+        moments.alias("moments"), F.sum("n_amt").alias("n_amt"), F.sum("sum_amt").cast("decimal(38,2)").alias("sum_amt"),
+        F.max("max_amt").alias("max_amt"), F.sum("n_id").alias("n_id"),
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+    rest = F.slice("moments", F.lit(2), F.size("moments"))
+    both = merged.withColumn("moments", F.aggregate(rest, F.get("moments", F.lit(0)), add))
+    return both.select("cc_num", "n_amt", "sum_amt", "moments.mean_amt", "moments.m2_amt", "max_amt", "n_id", "first_day", "last_day")
 
 
-def merge_values(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    if old is None:
-        return new
-    return (old.unionByName(new).groupBy("cc_num", "dim", "value")
-               .agg(F.sum("n").cast("long").alias("n")))
+def merge_values(parts: DataFrame) -> DataFrame:
+    """One count per card, dimension and value from the counts of several batches."""
+    return parts.groupBy("cc_num", "dim", "value").agg(F.sum("n").alias("n"))
 
 
 def derive_baseline(stats: DataFrame, values: DataFrame) -> DataFrame:

@@ -37,6 +37,21 @@ def test_batches_are_bounded_by_size(spark, workdir):
     assert sizes == [1, 1, 1]
 
 
+def test_merges_store_additions_and_seldom_the_whole_state(spark, workdir):
+    days = [[txn(cc=c, amt=f"{10 * c + d}.10", when=ts(day=d, hour=c), category=("home", None)[d % 2], merchant=f"m{d % 3}") for c in (1, 2)]
+            + [txn(cc=None, when=ts(day=d)), txn(cc=3, amt=None, when=ts(day=d)), txn(cc=4, amt="0.10", when=ts(day=d))] for d in range(6)]
+    for d, rows in enumerate(days):
+        incremental.merge_rows_into_state(spark, workdir, frame(spark, rows), [f"batch={d}"])
+    stored = [d.split("=")[0] for d in os.listdir(workdir) if "=" in d]
+    assert len(stored) == 6 and 2 <= stored.count("version") <= 3
+    assert incremental.last_merged_batch(spark, workdir) == 5
+    merged = baseline_state.derive_baseline(*incremental.load_state(spark, workdir))
+    whole = customer_baseline(frame(spark, sum(days, [])))
+    rounded = F.round("stdev_transaction_amount", 9).alias("stdev_transaction_amount")
+    assert spark_rows(merged.withColumns({"stdev_transaction_amount": rounded})) == spark_rows(whole.withColumns({"stdev_transaction_amount": rounded}))
+    assert {r["stdev_transaction_amount"] for r in merged.where("cc_num = 4").collect()} == {0.0}
+
+
 @pytest.mark.parametrize("threshold", [5, 1_000_000])
 def test_rows_of_a_hot_card_are_spread(spark, threshold):
     rows = frame(spark, hourly(40, cc=1) + hourly(3, cc=2) + [txn(cc=3), txn(cc=None)])
