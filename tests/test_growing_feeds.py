@@ -66,3 +66,9 @@ def test_rows_of_a_hot_card_are_spread(spark, threshold):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset(card_hours.HOT_CARD_ROWS_CONF)
+
+
+def test_streams_send_no_snapshot_to_the_driver(spark):
+    rows = frame(spark, hourly(5))
+    plan = streaming.flag_stream(rows, customer_baseline(rows))._jdf.queryExecution().optimizedPlan().toString()
+    assert "leftHint=(strategy=broadcast)" not in plan and "rightHint=(strategy=shuffle_hash)" in plan
