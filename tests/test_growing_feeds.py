@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import baseline_state, card_hours
+from cardwatch.operators import baseline_state, card_hours, models
 from cardwatch.operators.baseline import customer_baseline
 from cardwatch.plans import incremental
 from cardwatch.sources.schemas import CARD_TXN, CHARGEBACK
@@ -72,3 +72,9 @@ def test_streams_send_no_snapshot_to_the_driver(spark):
     rows = frame(spark, hourly(5))
     plan = streaming.flag_stream(rows, customer_baseline(rows))._jdf.queryExecution().optimizedPlan().toString()
     assert "leftHint=(strategy=broadcast)" not in plan and "rightHint=(strategy=shuffle_hash)" in plan
+
+
+def test_training_rows_lie_in_even_partitions(spark):
+    rows = spark.range(0, 350_000, 1, 1)
+    sizes = models.spread_training_rows(rows, 350_000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 350_000 and max(r["count"] for r in sizes) <= models.PARTITION_ROWS
