@@ -1,11 +1,12 @@
 """Work of streams and card joins stays in proportion to the feed (all rows made up for the tests)."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import baseline_state, card_hours, models
+from cardwatch.operators import baseline_state, card_hours, models, rules, scoring
 from cardwatch.operators.baseline import customer_baseline
 from cardwatch.plans import incremental
 from cardwatch.sources.schemas import CARD_TXN, CHARGEBACK
@@ -74,6 +75,18 @@ def test_streams_send_no_snapshot_to_the_driver(spark):
     assert "leftHint=(strategy=broadcast)" not in plan and "rightHint=(strategy=shuffle_hash)" in plan
 
 
+def test_month_end_scores_follow_from_monthly_totals(spark, workdir):
+    rows = hourly(12, cc=1) + [txn(cc=1, amt="900.00", when=ts(hour=20), is_fraud=1)] + [txn(cc=1, when=ts(hour=20, minute=m)) for m in (1, 2, 3)]
+    rows += [txn(cc=2, when=ts(minute=m)) for m in range(5)] + [txn(cc=3, when=None, is_fraud=1), txn(cc=4, is_fraud=None), txn(cc=None, is_fraud=1)]
+    rows += [txn(cc=c, amt="0.10", when=ts(day=d), is_fraud=1) for c in (2, 5) for d in (1, 2, 3, 40, 41, 70)] + hourly(9, cc=6, amt="5.00")
+    rows += [txn(cc=6, amt="400.00", category="misc_net", when=ts(day=45), is_fraud=1)]
+    tx = frame(spark, rows)
+    scores = incremental.store_monthly_totals(tx, workdir)
+    for month, end in ((1, "2024-02-01"), (2, "2024-03-01"), (3, "2024-04-01")):
+        known = tx.where(F.col("trans_date_trans_time") < F.lit(end).cast("timestamp"))
+        assert spark_rows(scores(dt.date(2024, month, 1))) == spark_rows(scoring.customer_risk_scores(rules.flag_transactions(known)))
+
+
 def test_training_rows_lie_in_even_partitions(spark):
     rows = spark.range(0, 350_000, 1, 1)
     sizes = models.spread_training_rows(rows, 350_000).groupBy(F.spark_partition_id()).count().collect()
