@@ -10,7 +10,7 @@ are, byte for byte, copies of an earlier document's lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.prefilter import mark_possible
@@ -19,34 +19,25 @@ from cardwatch.llm.storing import stored
 LEAST_WORDS = 50
 
 
-def _words(line: Column) -> Column:
-    """Number of words between white space; where single spaces part them, those are counted, which is faster."""
-    core = F.btrim(line, F.lit(" \t\r\f\v"))
-    spaces = F.length(core) - F.length(F.replace(core, F.lit(" "), F.lit("")))
-    uneven = F.contains(core, F.lit("  "))
-    for other in "\t\r\f\v":
-        uneven = uneven | F.contains(core, F.lit(other))
-    return F.when(core == "", 0).when(uneven, F.size(F.split(core, r"[ \t\r\f\x0B]+"))).otherwise(spaces + 1)
-
-
-def _line_windows(text: Column, least_words: int) -> Column:
+def _line_windows(texts: DataFrame, least_words: int) -> DataFrame:
     """Rolling hashes over each line and its successor, and of single lines long enough for a passage.
 
     Blank lines are skipped; ``at`` is a line's number, ``next`` that of the
-    line the window ends with.
+    line the window ends with.  The lines are a column of their own, so every
+    text is split and hashed once, however often its lines are used.
     """
-    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
-        i.alias("at"), F.xxhash64(line).alias("hash"), _words(line).alias("words")))
-    lines = F.filter(lines, lambda x: x["words"] > 0)
-    pairs = F.zip_with(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))),
-                       F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))),
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(
+        i.alias("at"), F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(r"\S+")).alias("words")))
+    split = texts.select("_doc", F.filter(numbered, lambda x: x["words"] > 0).alias("lines"))
+    lines, others = F.col("lines"), F.greatest(F.size("lines") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(lines, 1, others), F.slice(lines, 2, others),
                        lambda a, b: F.struct(a["at"].alias("at"), b["at"].alias("next"),
                                              F.xxhash64(a["hash"], b["hash"]).alias("rolled"),
                                              a["words"].alias("words"), b["words"].alias("next_words")))
     single = F.transform(F.filter(lines, lambda x: x["words"] >= least_words),
                          lambda a: F.struct(a["at"].alias("at"), a["at"].alias("next"), a["hash"].alias("rolled"),
                                             a["words"].alias("words"), a["words"].alias("next_words")))
-    return F.concat(pairs, single)
+    return split.select("_doc", F.explode(F.concat(pairs, single)).alias("w")).select("_doc", "w.*")
 
 
 def _runs(lines: DataFrame) -> DataFrame:
@@ -76,8 +67,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     source = docs.select(place.alias("_doc"), *[F.col(f"`{c}`") for c in kept])
     texts = source.where(F.col(f"`{text_col}`").isNotNull()).select("_doc", F.col(f"`{text_col}`").alias("text"))
 
-    windows = stored(texts.select("_doc", F.explode(_line_windows(F.col("text"), least_words)).alias("w"))
-                          .select("_doc", "w.*"), "windows")
+    windows = stored(_line_windows(texts, least_words), "windows")
     # The few hashes that repeat are found by a plain count, before anything is compared or sorted.  Both tables
     # of hashes are stored before they are joined, so that Spark can split the rows of a very common one.
     counted = stored(windows.groupBy("rolled").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rolled"), "repeated-hashes")

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from cardwatch.llm.line_dedup import remove_repeated_passages
+from cardwatch.llm.line_dedup import _line_windows, remove_repeated_passages
 
 
 def _direct(rows, least):
@@ -71,3 +71,11 @@ def test_indented_lines_are_no_long_passage(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_texts_are_split_into_lines_once(spark):
+    texts = spark.range(3).selectExpr("id AS _doc", r"concat(' a  b\t', id, ' \n \t\nc\nd e f') AS text")
+    windows = _line_windows(texts, 3)
+    assert windows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert sorted(tuple(r) for r in windows.drop("rolled").where("_doc = 1").collect()) == [
+        (1, 0, 0, 3, 3), (1, 0, 2, 3, 1), (1, 2, 3, 1, 3), (1, 3, 3, 3, 3)]
