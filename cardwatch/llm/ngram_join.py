@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.blocks import LINKS, classes_of, deal_blocks, summarise_links
-from cardwatch.llm.words import hash_words, remembered_hashes, shingles
+from cardwatch.llm.words import hash_words, pieces, remembered_hashes, shingles
 from cardwatch.operators.graph import connected_components
 from cardwatch.session import checkpoint_dir
 
@@ -69,10 +69,11 @@ def _signatures(n: int, bands: int, rows: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = remembered_hashes()
         for frame in frames:
-            if len(frame):
-                words, starts = hash_words(frame["text"].to_list(), known)
+            texts = frame["text"].to_list()
+            for piece in pieces(texts):
+                words, starts = hash_words(texts[piece], known)
                 values = _band_hashes(*shingles(words, starts, n), bands, rows).view(np.int64)
-                yield pd.DataFrame({"node": frame["node"], "bands": list(values)})
+                yield pd.DataFrame({"node": frame["node"].iloc[piece], "bands": list(values)})
     return run
 
 

@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import xxhash
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
+#: Text hashed at once, in characters: the words and n-grams of a piece take many times its size.
+PIECE_CHARS = 1_000_000
+
+
+def pieces(texts: list[str], most: int = PIECE_CHARS) -> Iterator[slice]:
+    """Runs of neighbouring texts that hold at most ``most`` characters together, or a single longer text."""
+    begin = held = 0
+    for i, text in enumerate(texts):
+        if i > begin and held + len(text) > most:
+            yield slice(begin, i)
+            begin, held = i, 0
+        held += len(text)
+    if begin < len(texts):
+        yield slice(begin, len(texts))
+
 
 class Remembered(dict):
     """Results of ``work`` for the words met lately: two generations, so usual words are never lost."""
@@ -34,7 +51,7 @@ def hash_words(texts: list[str], known: Remembered) -> tuple[np.ndarray, np.ndar
 
 
 def remembered_hashes() -> Remembered:
-    return Remembered(xxhash.xxh3_64_intdigest)
+    return Remembered(xxhash.xxh3_64_intdigest, most=50_000)
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

@@ -1,10 +1,12 @@
 """Near copies by shared word n-grams, against a brute-force comparison."""
 
 import random
+import tracemalloc
 
+import pandas as pd
 import pytest
 
-from cardwatch.llm.ngram_join import band_plan, similar_documents
+from cardwatch.llm.ngram_join import _signatures, band_plan, similar_documents
 
 
 def _shingles(text, n=5):
@@ -63,3 +65,18 @@ def test_empty_table(spark):
 def test_band_plan_meets_the_recall():
     bands, rows = band_plan(0.8, 0.9999)
     assert bands * rows <= 128 and (1 - 0.8 ** rows) ** bands <= 1e-4
+
+
+def test_memory_does_not_grow_with_the_rows_hashed():
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(600)) for _ in range(2000)]
+    frame = pd.DataFrame({"node": range(len(texts)), "text": texts})
+    alone = pd.concat(_signatures(5, 2, 3)([frame[1500:1501]]))
+    tracemalloc.start()
+    parts = list(_signatures(5, 2, 3)([frame]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    signed = pd.concat(parts)
+    assert list(signed["node"]) == list(frame["node"])
+    assert list(signed["bands"].iloc[1500]) == list(alone["bands"].iloc[0])
+    assert peak < 50_000_000
