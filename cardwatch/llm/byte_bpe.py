@@ -2,9 +2,10 @@
 
 A text is cut into pre-tokens by a pattern.  A minimal perfect hash over the
 vocabulary resolves a pre-token that is itself a token with one probe.  Any
-other is merged from its bytes: neighbours in a linked list, the lowest rank
-taken from a heap, which keeps very long pre-tokens cheap.  Ids are carried
-packed as little-endian unsigned 32-bit integers, the layout of token files.
+other is merged from its bytes: all new short ones of some texts together, as
+rows of an array; long ones alone, with neighbours in a linked list and the
+lowest rank taken from a heap.  Ids are carried packed as little-endian
+unsigned 32-bit integers, the layout of token files.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ import heapq
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 import xxhash
@@ -27,6 +30,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{
 CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}  # letters, numbers, white space
 PATTERN = SPLIT.format(**CLASSES)
 REMEMBERED = 250_000
+SHORT = 32  # bytes of a pre-token that is merged together with others
+TOGETHER = 500_000  # characters of the texts whose new pre-tokens are merged together
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -94,6 +99,67 @@ class Splitter:
         return self.any(text) if self.beyond(text) else self.usual(text)
 
 
+class PairMerger:
+    """Merges many short byte strings at once, each a row of an array.
+
+    Every step joins in each row the two neighbours of lowest rank, the
+    leftmost among equals.  A table of all pairs of tokens that make a third
+    gives the ranks.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.none = max(ranks.values()) + 1
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        pairs = {ranks[token[:i]] * self.none + ranks[token[i:]]: rank for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        self.pairs = pd.Index(np.fromiter(pairs, np.int64, len(pairs)))
+        self.made = np.array([*pairs.values(), self.none])  # the last stands for pairs not found
+
+    def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Token made by each pair, or ``none``."""
+        pairs = np.where((left < self.none) & (right < self.none), left * self.none + right, -1)
+        return self.made[self.pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
+
+    def __call__(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of each piece."""
+        n, width = len(pieces), max(map(len, pieces), default=0)
+        sizes = np.fromiter(map(len, pieces), np.int64, n)
+        raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(n, width)
+        ids = np.full((n, width + 2), self.none)  # an empty place at either end
+        ids[:, 1:-1] = np.where(np.arange(width) < sizes[:, None], self.bytes[raw], self.none)
+        joint = np.full_like(ids, self.none)  # token made by a part and the next
+        joint[:, :-1] = self.joined(ids[:, :-1], ids[:, 1:])
+        after, before = (np.tile(np.arange(width + 2) + step, (n, 1)) for step in (1, -1))
+        rows = np.arange(n)
+        while len(rows):
+            at = joint[rows].argmin(axis=1)
+            token = joint[rows, at]
+            more = token < self.none
+            rows, at, token = rows[more], at[more], token[more]
+            gone, left = after[rows, at], before[rows, at]
+            right = after[rows, gone]
+            ids[rows, at], ids[rows, gone], joint[rows, gone] = token, self.none, self.none
+            after[rows, at], before[rows, right] = right, at
+            joint[rows, at] = self.joined(token, ids[rows, right])
+            joint[rows, left] = self.joined(ids[rows, left], token)
+        kept = ids < self.none
+        packed, ends = ids[kept].astype("<u4").tobytes(), (4 * kept.sum(axis=1).cumsum()).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def together(texts: Iterable[str], most: int) -> Iterator[list[str]]:
+    """Consecutive texts in lists that end once they hold ``most`` characters."""
+    some, held = [], 0
+    for text in texts:
+        some.append(text)
+        held += len(text)
+        if held >= most:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
+
+
 class ByteEncoder:
     """Encodes texts to packed ids, and back."""
 
@@ -102,6 +168,8 @@ class ByteEncoder:
         self.find = Splitter()
         self.whole = PerfectHash(ranks)
         self.tokens = {i: token for token, i in ranks.items()}
+        self.merge_all = PairMerger(ranks)
+        self.merged: dict[str, bytes] = {}
         self.known = Remembered(self.pack, REMEMBERED)
 
     def __reduce__(self):
@@ -109,6 +177,8 @@ class ByteEncoder:
 
     def pack(self, piece: str) -> bytes:
         """Packed ids of one pre-token."""
+        if piece in self.merged:
+            return self.merged[piece]
         raw = piece.encode()
         token = self.whole.get(raw)
         return array("I", self.merge(raw) if token is None else (token,)).tobytes()
@@ -145,8 +215,22 @@ class ByteEncoder:
             i = end[i]
         return out
 
+    def merge_new(self, pieces: set[str]) -> None:
+        """Merge together those short pre-tokens that are neither tokens nor remembered."""
+        new = {p: p.encode() for p in pieces.difference(self.known) if p not in self.known.older}
+        short = {p: raw for p, raw in new.items() if len(raw) <= SHORT and self.whole.get(raw) is None}
+        self.merged = dict(zip(short, self.merge_all(list(short.values())))) if short else {}
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Packed ids of each text."""
+        for some in together(texts, TOGETHER):
+            found = [self.find(text) for text in some]
+            self.merge_new(set().union(*found))
+            for pieces in found:
+                yield b"".join(map(self.known.__getitem__, pieces))
+
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.known.__getitem__, self.find(text)))
+        return next(self.encode_all([text]))
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I").tolist()))
@@ -168,7 +252,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, text_col:
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.value.encode)
+        return pd.Series(list(shared.value.encode_all(texts)), dtype=object)
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:

@@ -27,6 +27,18 @@ def test_same_ids_as_the_library_for_every_kind_of_character():
         assert own.decode(own.encode(text)) == text.encode()
 
 
+def test_new_words_are_merged_together_with_the_ids_of_the_library():
+    own, library, rng = ByteEncoder(read_ranks(default_ranks())), _library(), random.Random(2)
+    alone, merge = [], own.merge
+    own.merge = lambda raw: alone.append(raw) or merge(raw)
+    # Made-up words, most of them unlike any token, and two too long to be merged with others.
+    words = ["".join(rng.choices("aeinrstößçé", k=rng.randint(1, 14))) for _ in range(5000)]
+    texts = [" ".join(words[i:i + 50]) for i in range(0, 5000, 50)] + ["", "ab" * 40, "é" * 40]
+    assert [list(struct.unpack(f"<{len(ids) // 4}I", ids)) for ids in own.encode_all(texts)] == \
+        [library.encode_ordinary(text) for text in texts]
+    assert alone == [b"ab" * 40, "é".encode() * 40]
+
+
 def test_perfect_hash_is_minimal_and_rejects_strangers():
     keys = {str(i).encode(): i for i in range(2000)}
     table = PerfectHash(keys)
