@@ -43,6 +43,16 @@ def test_the_scan_skips_rows_of_closed_windows(spark, data_root, tmp_path):
         spark.conf.unset("spark.cardwatch.output.dir")
 
 
+def test_closed_windows_are_not_sent_to_every_executor(spark, data_root, tmp_path):
+    spark.conf.set("spark.cardwatch.output.dir", str(tmp_path))
+    try:
+        got = streaming.stream_hourly_velocity(spark, os.path.join(data_root, "sf0.001"))
+        joins = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftAnti" in line]
+        assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+    finally:
+        spark.conf.unset("spark.cardwatch.output.dir")
+
+
 def test_rows_without_an_id_are_never_confirmed(spark):
     tx = spark.createDataFrame([("a", 1, 0), ("b", 1, 0), (None, 1, 0), (None, None, 1)], "trans_num string, cc_num long, is_fraud int") \
               .withColumn("trans_date_trans_time", F.lit("2024-01-01").cast("timestamp"))
