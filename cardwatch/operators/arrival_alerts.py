@@ -57,12 +57,14 @@ def _modes_before(daily: DataFrame) -> DataFrame:
     """Usual category and state of each card from the days before each arrival day.
 
     Counts only grow, so the most frequent value to date is the one that
-    has reached the highest count on any day so far.
+    has reached the highest count on any day so far.  All steps are within a
+    card, which has few rows left here (one per day and value), so they share
+    one shuffle by card.
     """
     to_date = (Window.partitionBy("cc_num", "dim", "value").orderBy(ARRIVAL)
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     reached = F.struct((-F.sum("n").over(to_date)).alias("neg_n"), F.col("value").isNotNull().alias("has_value"), "value")
-    best = (daily.select("cc_num", "dim", ARRIVAL, reached.alias("reached"))
+    best = (daily.repartition("cc_num").select("cc_num", "dim", ARRIVAL, reached.alias("reached"))
                  .groupBy("cc_num", "dim", ARRIVAL).agg(F.min("reached").alias("reached"))
                  .withColumn("mode", F.min("reached").over(_earlier("cc_num", "dim"))["value"]))
     return best.groupBy("cc_num", ARRIVAL).agg(
@@ -89,6 +91,7 @@ def alerts_on_arrival(rows: DataFrame, earlier: DataFrame, stats: DataFrame | No
     hours = (carded.select("cc_num", hour_key(time).alias(HOUR_KEY), ARRIVAL)
                    .unionByName(earlier.where(F.col("cc_num").isNotNull())
                                        .select("cc_num", hour_key(time).alias(HOUR_KEY), utc_date("ingested_at").alias(ARRIVAL)))
+                   .repartition("cc_num", HOUR_KEY)  # serves the counts of each day and their running sums
                    .groupBy("cc_num", HOUR_KEY, ARRIVAL).agg(F.count(F.lit(1)).alias("n")))
     to_date = (Window.partitionBy("cc_num", HOUR_KEY).orderBy(ARRIVAL)
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))

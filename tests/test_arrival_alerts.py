@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import Row
 
+from cardwatch.operators.arrival_alerts import _modes_before
 from cardwatch.operators.rules import FLAG_COLUMNS, RISKY_CATEGORIES
 from cardwatch.plans.incremental import run_incremental_monitoring
 from cardwatch.sources.tables import load_transactions
@@ -56,3 +57,12 @@ def test_each_day_is_judged_on_its_own(spark, data_root, tmp_path):
 def test_no_rows_give_no_alerts(spark, data_root, tmp_path):
     tx = load_transactions(spark, os.path.join(data_root, "sf0.001")).limit(0)
     assert run_incremental_monitoring(spark, tx, str(tmp_path / "none")).count() == 0
+
+
+def test_usual_values_take_one_shuffle(spark):
+    days = [(1, "2024-01-01", "state", "CA", 2), (1, "2024-01-02", "state", "NY", 3), (1, "2024-01-03", "state", "CA", 1)]
+    daily = spark.createDataFrame(days, "cc_num long, arrival_date string, dim string, value string, n long")
+    got = _modes_before(daily)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r["arrival_date"], r["most_frequent_state"]) for r in got.collect()) == [
+        ("2024-01-01", None), ("2024-01-02", "CA"), ("2024-01-03", "NY")]
