@@ -6,22 +6,24 @@ Training is Baum-Welch: every task runs the forward-backward recursion over
 its documents and returns expected counts, which Spark adds up.  Scoring is
 the scaled forward recursion, exact for the whole sequence.  Word counts
 cover all training documents; only those of the most frequent words, a
-fixed number, are broadcast, the others are joined.
+fixed number, are broadcast, the others are joined.  Apart from counting,
+texts are split once: training and scoring read their symbols.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from cardwatch.llm.learning import fold_of
 from cardwatch.llm.storing import stored
@@ -36,32 +38,38 @@ ROUNDS = 7
 TOKENS_AT_ONCE = 400_000
 #: In training, where numbers take half the space.  The longest text of a batch sets its number of steps.
 TOKENS_AT_ONCE_TRAINING = 800_000
-END = " "
+#: Text that is split and looked up at once.  Each piece costs a pass over the table of frequent words.
+BYTES_AT_ONCE = 10_000_000
+#: Distinct words that a task keeps before it passes their counts on.
+WORDS_KEPT = 400_000
 
 
-def tokens(text: str) -> list[bytes]:
-    """Words between ASCII white space with A-Z in lower case, then the end mark."""
-    return [*text.encode().lower().split(), END.encode()]
+def tokens(texts: pa.Array) -> pa.ListArray:
+    """Per text its words between ASCII white space with A-Z in lower case, then the end mark, which is empty."""
+    words = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    # What follows the last space is the end mark; an empty text is one already.
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(words, ""), words, pc.binary_join_element_wise(words, "", " ")))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word``, ``c``: how often each token occurs in the column ``text``."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[pa.Table] = []
+        for batch in _batches(batches):
+            words, c = pc.value_counts(tokens(batch["text"]).flatten()).flatten()
+            parts.append(pa.table({"word": words, "c": c}))
+            if sum(map(len, parts)) > 3 * WORDS_KEPT:
+                parts = [_added_up(parts)]
+                if len(parts[0]) > WORDS_KEPT:
+                    yield from parts.pop().to_batches()
+        if parts:
+            yield from _added_up(parts).to_batches()
 
-        def drained() -> pd.DataFrame:
-            out = pd.DataFrame({"word": [w.decode() for w in counts], "c": list(counts.values())})
-            counts.clear()
-            return out
+    return texts.select("text").mapInArrow(run, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
-        for frame in frames:
-            for text in frame["text"]:
-                counts.update(tokens(text))
-                if len(counts) > 400_000:
-                    yield drained()
-        yield drained()
 
-    return texts.select("text").mapInPandas(run, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
+def _added_up(parts: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("c", "sum")]).rename_columns(["word", "c"])
 
 
 def frequent_words(counts: DataFrame, most: int) -> pd.DataFrame:
@@ -86,28 +94,34 @@ def ending(word: bytes) -> int:
     return OWN_SYMBOLS + zlib.crc32(word[-3:]) % ENDINGS
 
 
+def endings(words: pa.Array) -> np.ndarray:
+    """``ending`` of every word, computed once for each different ending."""
+    last = pc.binary_slice(words.cast(pa.binary()), -3).dictionary_encode()
+    return np.array([ending(w) for w in last.dictionary.to_pylist()], np.int64)[last.indices.to_numpy()]
+
+
 @dataclass
 class WordTable:
-    """The most frequent words: place by word, and count, symbol and log10 share within the symbol by place.
+    """The most frequent words in the order of their places, and count and symbol by place.
 
-    The last place stands for any other word.
+    The last place stands for any other word.  ``size`` is what the counts
+    of the words that share a symbol are divided by, 1 for other symbols.
     """
 
-    place: dict[bytes, int]
+    place: pa.Array
     count: np.ndarray
     symbol: np.ndarray
-    share: np.ndarray
+    size: np.ndarray
 
-    def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
         """Places, symbols and text bounds of all tokens, and the words outside the table in order."""
-        split = [tokens(t) for t in texts]
-        starts = np.concatenate([[0], np.cumsum([len(s) for s in split])])
-        words = [w for s in split for w in s]
-        places = np.fromiter(map(self.place.get, words, repeat(len(self.place))), np.int64, len(words))
+        split = tokens(texts)
+        words = split.flatten()
+        places = pc.index_in(words, value_set=self.place.cast(words.type)).fill_null(len(self.place)).to_numpy()
         symbols, rare = self.symbol[places], np.flatnonzero(places == len(self.place))
-        others = [words[i] for i in rare]
-        symbols[rare] = np.fromiter(map(ending, others), np.int64, len(others))
-        return places, symbols, starts, others
+        others = words.take(pa.array(rare))
+        symbols[rare] = endings(others)
+        return places, symbols, np.concatenate([[0], np.cumsum(split.value_lengths().to_numpy())]), others
 
 
 @dataclass
@@ -176,31 +190,33 @@ class Model:
         return Model(first / first.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
 
-def _batches(frames: Iterator[pd.DataFrame], column: str = "text", most: int = 5 * TOKENS_AT_ONCE) -> Iterator[pd.DataFrame]:
-    """The rows in pieces of about ``most`` characters or bytes (five characters make a token), long ones together."""
-    for frame in frames:
-        frame = frame.iloc[np.argsort(frame[column].map(len).to_numpy(), kind="stable")]
-        piece = np.cumsum(frame[column].map(len).to_numpy()) // most
-        yield from (part for _, part in frame.groupby(piece, sort=False))
+def _batches(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The rows in pieces of about ``most`` bytes, long ones together."""
+    for batch in batches:
+        size = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
+        order = np.argsort(size, kind="stable")
+        batch = batch.take(pa.array(order))
+        starts = np.flatnonzero(np.diff(np.cumsum(size[order]) // most, prepend=-1)).tolist()
+        yield from (batch.slice(a, b - a) for a, b in zip(starts, [*starts[1:], len(order)]))
 
 
-def learn(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> tuple:
-    """What scoring needs, from the training texts (``text``) and their word counts.
+def _joined(symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols and text bounds from stored sequences."""
+    bounds = np.concatenate([[0], np.cumsum(pc.binary_length(symbols).to_numpy() // 2)])
+    return np.frombuffer(b"".join(symbols.to_pylist()), "<u2").astype(np.int64), bounds
 
-    The word table, the model, the number of tokens, of distinct tokens,
-    and the weight by which words that share a symbol divide it.
-    """
-    spark = texts.sparkSession
+
+def word_table(counts: DataFrame) -> tuple[WordTable, np.ndarray]:
+    """The table of the most frequent words, and the usual frequency of every symbol."""
     top = frequent_words(counts, TABLE_WORDS)
     own = top["word"].head(OWN_SYMBOLS).to_list()
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
 
     # Frequencies of the shared symbols: all words without a symbol of their own.
-    shared_words = counts.join(F.broadcast(spark.createDataFrame([(w,) for w in own], "word string")), "word", "left_anti")
+    shared_words = counts.join(F.broadcast(counts.sparkSession.createDataFrame([(w,) for w in own], "word string")), "word", "left_anti")
 
     @F.pandas_udf("int")
     def symbol_of(words: pd.Series) -> pd.Series:
-        return words.map(lambda w: ending(w.encode()))
+        return pd.Series(endings(pa.array(words, pa.string())))
 
     by_ending = shared_words.groupBy(symbol_of("word").alias("symbol")) \
         .agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("v")).collect()
@@ -210,49 +226,83 @@ def learn(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds: int
     for symbol, n, v in by_ending:
         size[symbol], usual[symbol] = n + v + 1, n + 1
     usual[len(own):OWN_SYMBOLS] = 0
-    usual /= usual.sum()
 
-    words = [w.encode() for w in top["word"]]
-    symbols = np.array([i if i < OWN_SYMBOLS else ending(w) for i, w in enumerate(words)] + [0], np.int64)
-    count = np.append(top["c"].to_numpy(np.int64), 0)
-    share = np.where(np.arange(len(count)) < len(own), 0.0, np.log10((count + 1) / size[symbols]))
-    table = WordTable({w: i for i, w in enumerate(words)}, count, symbols, share)
+    words = pa.array(top["word"], pa.string())
+    symbols = np.concatenate([np.arange(len(own)), endings(words[len(own):]), [0]])
+    return WordTable(words, np.append(top["c"].to_numpy(np.int64), 0), symbols, size), usual / usual.sum()
+
+
+def encode(texts: DataFrame, table: WordTable) -> DataFrame:
+    """Every text as symbols of two bytes each, with what its words add to the scores.
 
+    ``n_tokens``, ``n_known``, ``counted`` (sum of log10(c + 1)) and
+    ``within`` (log10 share of the words within their symbols) leave out the
+    counts of the words outside the table; these are in ``others``.  All
+    columns but ``text`` are kept.
+    """
+    shared_table = texts.sparkSession.sparkContext.broadcast(table)
+    other = StructType().add("word", "string").add("times", "long")
+    schema = texts.drop("text").schema.add("symbols", "binary").add("n_tokens", "long").add("n_known", "long") \
+        .add("counted", "double").add("within", "double").add("others", ArrayType(other))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared_table.value
+        counted = np.log10(table.count + 1.0)
+        within, size = np.where(table.symbol < OWN_SYMBOLS, 0.0, counted), np.log10(table.size)
+        for batch in _batches(batches):
+            places, symbols, starts, words = table.look_up(batch["text"])
+            summed = lambda of_token: np.add.reduceat(of_token, starts[:-1])
+            data, ends = symbols.astype("<u2").tobytes(), (2 * starts).tolist()
+            # A word outside the table is listed once for each text.
+            words, owner = words.dictionary_encode(), np.searchsorted(starts, np.flatnonzero(places == len(table.place)), "right") - 1
+            pairs, times = np.unique(owner * len(places) + words.indices.to_numpy(), return_counts=True)
+            owner, word = np.divmod(pairs, len(places))
+            others = pa.StructArray.from_arrays([words.dictionary.take(pa.array(word)), pa.array(times, pa.int64())], ["word", "times"])
+            yield pa.RecordBatch.from_pydict({
+                **{c: batch[c] for c in batch.schema.names if c != "text"},
+                "symbols": pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary()),
+                "n_tokens": np.diff(starts), "n_known": summed((places < len(table.place)).astype(np.int64)),
+                "counted": summed(counted[places]), "within": summed(within[places] - size[symbols]),
+                "others": pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(starts))), pa.int32()), others)})
+
+    return stored(texts.mapInArrow(run, schema), "symbols")
+
+
+def learn(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds: int = ROUNDS,
+          training: Column | None = None) -> tuple[WordTable, Model, DataFrame]:
+    """The word table, the model and the encoded ``texts``.
+
+    Learns from the rows where ``training`` holds, or from all;
+    ``counts`` are the word counts of these rows.
+    """
+    spark = texts.sparkSession
+    table, usual = word_table(counts)
     rng = np.random.default_rng(9)
     counts_now = np.concatenate([usual[:, None] * rng.uniform(0.2, 1.8, (len(usual), states)) * 1e6,
                                  np.eye(states) * 40 + 1, np.ones((1, states))])
     model = Model.of(counts_now, usual)
-    shared_table = spark.sparkContext.broadcast(table)
-
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in _batches(frames):
-            _, symbols, starts, _ = shared_table.value.look_up(frame["text"].to_list())
-            data, ends = symbols.astype("<u2").tobytes(), (2 * starts).tolist()
-            yield pd.DataFrame({"symbols": [data[a:b] for a, b in zip(ends, ends[1:])]})
-
-    # Words become symbols, two bytes each, once for all rounds.
-    encoded = stored(texts.select("text").mapInPandas(encode, "symbols binary"), "symbols")
+    # Words become symbols once, for all rounds and for scoring.
+    encoded = encode(texts, table)
+    known = (encoded if training is None else encoded.where(training)).select("symbols")
     for _ in range(rounds):
         shared_model = spark.sparkContext.broadcast(model.in_single_precision())
 
-        def expect(frames: Iterator[pd.DataFrame], shared_model=shared_model) -> Iterator[pd.DataFrame]:
+        def expect(batches: Iterator[pa.RecordBatch], shared_model=shared_model) -> Iterator[pa.RecordBatch]:
             found = None
-            for frame in _batches(frames, "symbols", 2 * TOKENS_AT_ONCE_TRAINING):
-                symbols = np.frombuffer(b"".join(frame["symbols"]), "<u2").astype(np.int64)
-                starts = np.concatenate([[0], np.cumsum(frame["symbols"].map(len).to_numpy() // 2)])
-                more = shared_model.value.expected(symbols, starts)
+            for batch in _batches(batches, "symbols", 2 * TOKENS_AT_ONCE_TRAINING):
+                more = shared_model.value.expected(*_joined(batch["symbols"]))
                 found = more if found is None else found + more
             if found is not None:
                 at = np.flatnonzero(found.sum(1) > 0)
-                yield pd.DataFrame({"at": at, **{f"s{k}": found[at, k] for k in range(states)}})
+                yield pa.RecordBatch.from_pydict({"at": at, **{f"s{k}": found[at, k] for k in range(states)}})
 
-        sums = encoded.mapInPandas(expect, "at int, " + ", ".join(f"s{k} double" for k in range(states))) \
+        sums = known.mapInArrow(expect, "at long, " + ", ".join(f"s{k} double" for k in range(states))) \
             .groupBy("at").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(states)]).toPandas()
         if len(sums):
             counts_now = np.zeros_like(counts_now)
             counts_now[sums["at"]] = sums.drop(columns="at")
             model = Model.of(counts_now, usual)
-    return table, model, int(total), int(distinct), size
+    return table, model, encoded
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -262,52 +312,34 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     probability of the whole token sequence under the hidden Markov model,
     ``base_score`` under smoothed word frequencies.  NULL counts as the
     empty text, which is one end mark.  Without training rows every token
-    is unknown.  Rows repeated with their id are scored alike.
+    is unknown.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), training.alias("_train"))
-    known = texts.where("_train").drop("_train")
-    counts = count_words(known).checkpoint()
-    table, model, total, distinct, size = learn(known, counts)
-    shared = spark.sparkContext.broadcast((table, model))
-    size_log = spark.sparkContext.broadcast(np.log10(size))
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, model = shared.value
-        for frame in _batches(frames):
-            places, symbols, starts, others = table.look_up(frame["text"].to_list())
-            likely = model.forward(symbols, starts)[0] / math.log(10)
-            owner = np.repeat(np.arange(len(frame)), np.diff(starts))
-            inside = places < len(table.place)
-            rows = {k: frame[k].to_numpy() for k in ("id", "digest")}
-            yield pd.DataFrame({
-                **rows, "word": [f" {d}" for d in rows["digest"]], "times": 0, "copies": 1, "n_tokens": np.diff(starts),
-                "n_known": np.bincount(owner[inside], minlength=len(frame)),
-                "counted": np.bincount(owner[inside], np.log10(table.count[places[inside]] + 1.0), len(frame)),
-                "score": likely + np.bincount(owner[inside], table.share[places[inside]], len(frame))
-                - np.bincount(owner[~inside], size_log.value[symbols[~inside]], len(frame))}).astype({"id": "Int64"})
-            rare = Counter(zip(owner[~inside].tolist(), others))
-            if rare:
-                at = np.fromiter((i for i, _ in rare), np.int64, len(rare))
-                yield pd.DataFrame({**{k: v[at] for k, v in rows.items()}, "word": [w.decode() for _, w in rare],
-                                    "times": list(rare.values()), "copies": 0, "n_tokens": 0, "n_known": 0,
-                                    "counted": 0.0, "score": 0.0}).astype({"id": "Int64"})
-
-    parts = texts.select(F.col("id").cast("long").alias("id"), F.xxhash64("text").alias("digest"), "text").mapInPandas(
-        run, "id long, digest long, word string, times long, copies long, n_tokens long, n_known long, counted double, score double")
-    found = parts.join(counts, "word", "left").withColumn("more", F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + 1))
-    summed = found.groupBy("id", "digest").agg(
-        F.sum("copies").alias("copies"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("counted") + F.col("more")).alias("counted"), F.sum(F.col("score") + F.col("more")).alias("score"))
-    each = summed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
-    per_row = lambda c: F.col(c) / F.col("copies")
-    return each.select(
-        F.col("id").alias(id_col), per_row("n_tokens").cast("long").alias("n_tokens"), per_row("n_known").cast("long").alias("n_known"),
+    checkpoint_dir(docs.sparkSession)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), training.alias("train"))
+    counts = count_words(texts.where("train")).checkpoint()
+    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
+    # The number of a row is stored with it, so it stays the same.
+    _, model, encoded = learn(texts.withColumn("row", F.monotonically_increasing_id()), counts, training=F.col("train"))
+    shared_model = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def likelihood(symbols: pd.Series) -> pd.Series:
+        found = np.empty(len(symbols))
+        rows = pa.RecordBatch.from_pydict({"symbols": pa.array(symbols, pa.binary()), "at": np.arange(len(symbols))})
+        for batch in _batches([rows], "symbols", 2 * TOKENS_AT_ONCE):
+            found[batch["at"].to_numpy()] = shared_model.value.forward(*_joined(batch["symbols"]))[0]
+        return pd.Series(found / math.log(10))
+
+    others = encoded.select("row", F.inline("others")).join(counts, "word", "left").groupBy("row").agg(
+        F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("known"),
+        F.sum(F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + 1)).alias("more"))
+    each = encoded.select("row", "id", "n_tokens", "n_known", "counted", (F.col("within") + likelihood("symbols")).alias("score"))
+    more = F.coalesce("more", F.lit(0.0))
+    return each.join(others, "row", "left").select(
+        F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (per_row("counted") - per_row("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-        per_row("score").alias("score"))
+        (F.col("counted") + more - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
+        (F.col("score") + more).alias("score"))
 
 
 def held_out_likelihood(docs: DataFrame) -> DataFrame:

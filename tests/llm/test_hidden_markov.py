@@ -9,7 +9,8 @@ from collections import Counter
 
 import numpy as np
 
-from cardwatch.llm.hidden_markov import ENDINGS, OWN_SYMBOLS, ROUNDS, Model, count_words, held_out_likelihood, learn
+from cardwatch.llm import hidden_markov
+from cardwatch.llm.hidden_markov import ENDINGS, OWN_SYMBOLS, ROUNDS, Model, count_words, held_out_likelihood, learn, tokens
 
 
 def _model(rng, states=3, symbols=4):
@@ -79,3 +80,29 @@ def test_base_scores_are_exact_and_states_help(spark):
     better = [r["score"] - r["base_score"] for r in got if r["held_out"] and r["doc_id"] < 700]
     assert np.mean(better) > 60 * 0.4  # knowing the topic saves up to log10(4) for each word
     assert held_out_likelihood(docs.limit(0)).collect() == []
+
+
+def test_words_end_at_ascii_white_space_only():
+    odd = [f"{chr(c)}Ab{chr(c)}{chr(c)}\u00c9{chr(c)}" for c in [*range(256), 0x2003, 0x3000]] + ["", " \n"]
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    assert tokens(odd).to_pylist() == [[*re.findall(r"[^\x20\x09-\x0D]+", t.translate(lower)), ""] for t in odd]
+
+
+def test_scoring_reads_stored_symbols_instead_of_texts(spark, tmp_path):
+    rows = [(i, f"word{i % 5} and word{i % 3}") for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents")
+    scored = held_out_likelihood(spark.read.parquet(f"{tmp_path}/documents"))
+    assert scored.count() == 40
+    assert not [f for f in scored.inputFiles() if str(tmp_path) in f]
+
+
+def test_words_outside_the_table_count_in_full(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.6)) % 300}" for _ in range(50)) + " new new" * (i % 3)) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
+    want = held_out_likelihood(docs).select(*exact).orderBy("doc_id").toPandas()
+    monkeypatch.setattr(hidden_markov, "TABLE_WORDS", 20)
+    got = held_out_likelihood(docs).orderBy("doc_id").toPandas()
+    assert np.allclose(got[[*exact]], want, rtol=1e-9)
+    assert (got["score"] < 0).all()
