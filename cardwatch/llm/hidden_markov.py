@@ -35,9 +35,8 @@ OWN_SYMBOLS = 16_384
 ENDINGS = 1024
 #: Rounds of Baum-Welch, each over all training documents.
 ROUNDS = 7
+#: Tokens that a recursion goes through together.  Larger pieces take more memory and no less time.
 TOKENS_AT_ONCE = 400_000
-#: In training, where numbers take half the space.  The longest text of a batch sets its number of steps.
-TOKENS_AT_ONCE_TRAINING = 800_000
 #: Text that is split and looked up at once.  Each piece costs a pass over the table of frequent words.
 BYTES_AT_ONCE = 10_000_000
 #: Distinct words that a task keeps before it passes their counts on.
@@ -195,9 +194,8 @@ def _batches(batches: Iterable[pa.RecordBatch], column: str = "text", most: int
     for batch in batches:
         size = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
         order = np.argsort(size, kind="stable")
-        batch = batch.take(pa.array(order))
         starts = np.flatnonzero(np.diff(np.cumsum(size[order]) // most, prepend=-1)).tolist()
-        yield from (batch.slice(a, b - a) for a, b in zip(starts, [*starts[1:], len(order)]))
+        yield from (batch.take(pa.array(order[a:b])) for a, b in zip(starts, [*starts[1:], len(order)]))
 
 
 def _joined(symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -289,7 +287,7 @@ def learn(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds: int
 
         def expect(batches: Iterator[pa.RecordBatch], shared_model=shared_model) -> Iterator[pa.RecordBatch]:
             found = None
-            for batch in _batches(batches, "symbols", 2 * TOKENS_AT_ONCE_TRAINING):
+            for batch in _batches(batches, "symbols", 2 * TOKENS_AT_ONCE):
                 more = shared_model.value.expected(*_joined(batch["symbols"]))
                 found = more if found is None else found + more
             if found is not None:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from cardwatch.llm import hidden_markov
 from cardwatch.llm.hidden_markov import ENDINGS, OWN_SYMBOLS, ROUNDS, Model, count_words, held_out_likelihood, learn, tokens
@@ -106,3 +107,11 @@ def test_words_outside_the_table_count_in_full(spark, monkeypatch):
     got = held_out_likelihood(docs).orderBy("doc_id").toPandas()
     assert np.allclose(got[[*exact]], want, rtol=1e-9)
     assert (got["score"] < 0).all()
+
+
+def test_pieces_hold_only_their_own_rows():
+    texts = ["x" * (i * 37 % 1000) for i in range(500)]
+    pieces = list(hidden_markov._batches([pa.RecordBatch.from_pydict({"text": texts})], most=20_000))
+    assert [t for p in pieces for t in p["text"].to_pylist()] == sorted(texts, key=len)
+    assert len(pieces) > 10 and max(p.get_total_buffer_size() for p in pieces) < 30_000
+    assert not list(hidden_markov._batches([pa.RecordBatch.from_pydict({"text": pa.array([], pa.string())})]))
